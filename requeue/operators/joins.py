@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without asking Spark's estimates.  Command and
+# key tables are a few columns wide, so this stays far below executor memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Costs one count of ``df``; meant for small driving tables such as the
+    commands of a run.  A larger table stays a shuffle join, where adaptive
+    execution can still split skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
