@@ -36,7 +36,7 @@ def holders_of_max(df: DataFrame, keys: list[str], value: str, among: Column | N
         keyed = keyed.filter(present(key)) if dict(df.dtypes)[key] == "string" else keyed.filter(F.col(key).isNotNull())
     feed = keyed if among is None else keyed.filter(among)
     best = feed.groupBy(*keys).agg(F.max(value).alias(value))
-    return keyed.join(best, on=[*keys, value], how="left_semi")
+    return keyed.join(best, on=[*keys, value], how="left_semi").select(*df.columns)
 
 
 def latest_requests(log: DataFrame) -> DataFrame:
