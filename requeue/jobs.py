@@ -318,7 +318,8 @@ def _run_one_sweep(spark: SparkSession, tables_dir: str, spec: S.SweepSpec, capp
     cap, cap_error = SW.cap_or_error(t.worklist) if capped else (None, None)
     store = _store(spark, output_root)
     rid = run_id or new_run_id(spec.name)
-    outcome = SW.run_sweep(_stage_of(t, spec), t.request_log, as_of, spec, cap, store, rid, settings, cap_error)
+    stage = SW.StageLog(_stage_of(t, spec), store.run_path(rid, "stamps", spec.stage), settings)
+    outcome = SW.run_sweep(stage, t.request_log, as_of, spec, cap, store, rid, settings, cap_error)
     return outcome, store, rid
 
 
@@ -367,9 +368,12 @@ def sweep_establishments_uncapped(spark: SparkSession, tables_dir: str, as_of: s
 
 def stamp_retries(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of,
                   output_root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """The customer stage after the company sweep's stamps, as the new snapshot."""
+    """The customer stage after the company sweep's stamps.
+
+    Read as the input snapshot with the sweep's written stamp events applied.
+    """
     outcome, _, _ = _run_one_sweep(spark, tables_dir, S.COMPANIES, True, as_of, output_root, run_id)
-    return T.load_stage_snapshot(spark, outcome.stage_path)
+    return outcome.stage.current()
 
 
 def run_report(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of, sweep: str = "companies",

@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requeue.functions.clock import ts_lit
@@ -263,6 +263,49 @@ def stamp_retries(stage: DataFrame, sent: DataFrame, as_of: str | datetime,
     )
 
 
+def stamp_events(sent: DataFrame, as_of: str | datetime, seq: int) -> DataFrame:
+    """One stamp per distinct sent record id, tagged with the sweep's place ``seq``."""
+    return (
+        sent.filter(F.col("entity_id").isNotNull())
+        .select(F.col("entity_id").cast("bigint").alias("entity_id"))
+        .distinct()
+        .select("entity_id", F.lit(seq).cast("int").alias("seq"), ts_lit(as_of).alias("stamp_ts"))
+    )
+
+
+def _due_at(stamp: Column, run_ts: Column, settings: Settings) -> Column:
+    """``is_retry_due`` for a stamp column and a run-time column."""
+    if settings.retry_older_stamps:
+        return stamp.isNull() | (F.to_date(stamp) < F.to_date(run_ts))
+    return stamp.isNull() | (F.to_date(stamp) == F.date_sub(F.to_date(run_ts), 1))
+
+
+def apply_stamps(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                 broadcast_stamps: bool = False) -> DataFrame:
+    """The stage as it stands after a series of sweeps, given their ``stamp_events``.
+
+    Equal to calling ``stamp_retries`` once per sweep in ``seq`` order, but
+    the stage is read once and never rewritten: each id's few stamps (at most
+    one per sweep) are gathered into a sorted array, joined to its rows and
+    folded over ``retry_ts`` with the due rule, all in JVM expressions.
+    ``broadcast_stamps`` is for a stamp set of known small size (capped runs).
+    """
+    by_id = stamps.groupBy("entity_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "stamp_ts"))).alias("_stamps")
+    )
+    if broadcast_stamps:
+        by_id = F.broadcast(by_id)
+    folded = F.aggregate(
+        "_stamps",
+        F.col("retry_ts"),
+        lambda acc, s: F.when(_due_at(acc, s["stamp_ts"], settings), s["stamp_ts"]).otherwise(acc),
+    )
+    retry = F.when(F.col("_stamps").isNull(), F.col("retry_ts")).otherwise(folded)
+    return stage.join(by_id, "entity_id", "left").select(
+        *[retry.alias(c) if c == "retry_ts" else F.col(c) for c in stage.columns]
+    )
+
+
 def stamped_rows(stage: DataFrame, sent: DataFrame, as_of: str | datetime,
                  settings: Settings = DEFAULT_SETTINGS, broadcast_ids: bool = False) -> DataFrame:
     """The stage rows that ``stamp_retries`` changes."""

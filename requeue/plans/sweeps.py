@@ -5,21 +5,25 @@
 
 1. the sent rows are written once under the run id, with a commit marker;
    a rerun with the same id reuses that copy and decides nothing again;
-2. the request outbox and the stamped stage snapshot are both derived from
-   that copy, so they always agree, and the snapshot goes to a new folder,
-   never over the table being read;
-3. one report row records the gate count, sends, stamps and any error.
-
-``daily_sweeps`` runs companies, persons and establishments in that order
-(persons read the stage as the company sweep stamped it) and
-``sweep_backfill`` replays the daily run over a range of days, each day
-reading the snapshots the day before wrote.  Only single numbers (the cap,
-the gate count, row counts) ever reach the driver.
+2. the request outbox and the stamps are both derived from that copy, so
+   they always agree;
+3. the stamps go to a small event folder of a ``StageLog`` instead of a
+   rewrite of the stage: the stage as later sweeps see it is its last
+   snapshot with the events applied by one join, and a new snapshot is
+   written once per run (``compact``), never over the table being read;
+4. one report row records the gate count, sends, stamps and any error.
+
+``daily_sweeps`` runs companies then persons on the customer stage (persons
+see the company stamps) and, beside them on a second driver thread, the
+establishment sweep on its own stage.  ``sweep_backfill`` replays the daily
+run over a range of days, each day seeing the stamps of the days before.
+Only single numbers (the cap, the gate count, row counts) reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +42,14 @@ from requeue.operators.sweep import (
     due_records,
     first_claim,
     gate_count,
+    apply_stamps,
     open_requests,
-    stamp_retries,
+    stamp_events,
     stamped_rows,
 )
 from requeue.settings import DEFAULT_SETTINGS, Settings
 from requeue.sources.outbox import RunStore, exists, read_table, write_requests, write_table
-from requeue.sources.tables import CapError, load_stage_snapshot, read_cap
+from requeue.sources.tables import CapError, read_cap
 
 _MARKER = schemas.columns("run_id STRING, gate_count BIGINT")
 
@@ -92,11 +97,52 @@ def compute_sweep(stage: DataFrame, log: DataFrame, as_of: str | datetime, spec:
     return SweepDecision(count, sent_rows(claimed, spec, settings))
 
 
+@dataclass(frozen=True)
+class StageLog:
+    """A stage table as its last snapshot plus the stamps of the sweeps run since.
+
+    Stamping touches at most a cap's worth of ids per sweep, so instead of
+    rewriting the whole stage after every sweep, each sweep writes its small
+    set of stamp events to its own folder under ``folder``; readers apply
+    them to ``base`` with one join (``apply_stamps``).  ``compact`` writes a
+    new snapshot once, at the end of a run or a replay.
+    """
+
+    base: DataFrame
+    folder: str
+    settings: Settings = DEFAULT_SETTINGS
+    sweeps: int = 0
+    max_stamps: int | None = 0  # bound on stamp rows so far; None when unbounded
+
+    def _event_path(self, seq: int) -> str:
+        return f"{self.folder.rstrip('/')}/{seq:06d}"
+
+    def current(self) -> DataFrame:
+        if self.sweeps == 0:
+            return self.base
+        spark = self.base.sparkSession
+        paths = [self._event_path(seq) for seq in range(1, self.sweeps + 1)]
+        stamps = spark.read.schema(schemas.STAMP).parquet(*paths)
+        small = self.max_stamps is not None and self.max_stamps <= BROADCAST_ROWS
+        return apply_stamps(self.base, stamps, self.settings, broadcast_stamps=small)
+
+    def record(self, sent: DataFrame, as_of: str | datetime, cap: int | None) -> "StageLog":
+        """Append the stamps of one sweep that sent ``sent`` (at most ``cap`` rows)."""
+        seq = self.sweeps + 1
+        write_table(stamp_events(sent, as_of, seq), self._event_path(seq), schemas.STAMP)
+        bound = None if cap is None or self.max_stamps is None else self.max_stamps + max(0, cap)
+        return replace(self, sweeps=seq, max_stamps=bound)
+
+    def compact(self, path: str) -> str:
+        write_table(self.current(), path, schemas.STAGE)
+        return path
+
+
 @dataclass(frozen=True)
 class SweepOutcome:
     report: dict
     sent_path: str | None
-    stage_path: str
+    stage: StageLog
 
 
 def _report_row(spec: SweepSpec, as_of, gate: int | None, sent: int, stamped: int, error: str | None) -> dict:
@@ -121,26 +167,37 @@ def _read_sent(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.SENT)
 
 
-def run_sweep(stage: DataFrame, log: DataFrame, as_of: str | datetime, spec: SweepSpec, cap: int | None,
+def _sent_and_stamped(sent: DataFrame, stamped: DataFrame) -> tuple[int, int]:
+    """Both counts in one Spark job; two numbers reach the driver."""
+    both = sent.agg(F.count(F.lit(1)).alias("n")).select(F.lit("sent").alias("what"), "n").unionByName(
+        stamped.agg(F.count(F.lit(1)).alias("n")).select(F.lit("stamped").alias("what"), "n")
+    )
+    counts = {r["what"]: int(r["n"]) for r in both.collect()}
+    return counts["sent"], counts["stamped"]
+
+
+def run_sweep(stage: StageLog, log: DataFrame, as_of: str | datetime, spec: SweepSpec, cap: int | None,
               store: RunStore, run_id: str, settings: Settings = DEFAULT_SETTINGS,
               cap_error: str | None = None) -> SweepOutcome:
     """Decide, record and carry out one sweep under ``run_id``.
 
-    ``cap_error`` reports a missing or repeated cap: nothing is sent, the stage
-    is copied unchanged and the report carries the error.
+    The sent rows are written once with a commit marker; a rerun with the same
+    run id reuses them.  The request outbox and the stamps both come from that
+    copy, outbox first.  ``cap_error`` reports a missing or repeated cap:
+    nothing is sent or stamped and the report carries the error.  Returns the
+    outcome with the stage log extended by this sweep's stamps.
     """
-    spark = stage.sparkSession
+    spark = stage.base.sparkSession
+    if cap_error is not None:
+        return SweepOutcome(_report_row(spec, as_of, None, 0, 0, cap_error), None, stage)
     sent_path = store.run_path(run_id, spec.name, "sent")
     marker_path = store.run_path(run_id, spec.name, "sent_committed")
-    stage_path = store.run_path(run_id, spec.name, "stage")
-    if cap_error is not None:
-        write_table(stage, stage_path, schemas.STAGE)
-        return SweepOutcome(_report_row(spec, as_of, None, 0, 0, cap_error), None, stage_path)
+    before = stage.current()
 
     if exists(spark, marker_path):
         gate = int(read_table(spark, marker_path, _MARKER).first()["gate_count"])
     else:
-        decision = compute_sweep(stage, log, as_of, spec, cap, settings)
+        decision = compute_sweep(before, log, as_of, spec, cap, settings)
         gate = decision.gate_count
         write_table(decision.sent, sent_path, schemas.SENT)
         write_table(spark.createDataFrame([(run_id, gate)], _MARKER), marker_path, _MARKER)
@@ -150,11 +207,9 @@ def run_sweep(stage: DataFrame, log: DataFrame, as_of: str | datetime, spec: Swe
     write_requests(outbox, store, run_id, branch=spec.name)
 
     small = cap is not None and max(0, cap) <= BROADCAST_ROWS
-    write_table(stamp_retries(stage, sent, as_of, settings, broadcast_ids=small), stage_path, schemas.STAGE)
-    stamped = stamped_rows(stage, sent, as_of, settings, broadcast_ids=small).count()
-    report = _report_row(spec, as_of, gate, sent.count(), stamped, None)
-    write_table(report_frame(spark, [report]), store.run_path(run_id, spec.name, "report"), schemas.RUN_REPORT)
-    return SweepOutcome(report, sent_path, stage_path)
+    n_sent, n_stamped = _sent_and_stamped(sent, stamped_rows(before, sent, as_of, settings, broadcast_ids=small))
+    after = stage.record(sent, as_of, cap)
+    return SweepOutcome(_report_row(spec, as_of, gate, n_sent, n_stamped, None), sent_path, after)
 
 
 def cap_or_error(worklist: DataFrame) -> tuple[int | None, str | None]:
@@ -164,45 +219,90 @@ def cap_or_error(worklist: DataFrame) -> tuple[int | None, str | None]:
         return None, str(err)
 
 
+# The stage each sweep reads and stamps, and the sweeps of one day in order.
+# Customer and establishment sweeps touch different stages, so the two
+# chains run side by side on two driver threads.
+CHAINS = {"customers": (COMPANIES, PERSONS), "establishments": (ESTABLISHMENTS,)}
+
+
+def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], log: DataFrame, runs: list[tuple[datetime, str]],
+               cap: int | None, cap_error: str | None, store: RunStore,
+               settings: Settings) -> tuple[dict[tuple[str, str], SweepOutcome | dict], StageLog]:
+    """Run ``specs`` on one stage for each ``(as_of, run_id)`` in order.
+
+    A failing sweep is reported and the chain goes on with the last good stage.
+    """
+    results: dict[tuple[str, str], SweepOutcome | dict] = {}
+    for as_of, run_id in runs:
+        for spec in specs:
+            try:
+                outcome = run_sweep(stage, log, as_of, spec, cap, store, run_id, settings, cap_error)
+            except Exception as err:  # reported, as the deployed sweeps print and carry on
+                results[(run_id, spec.name)] = _report_row(spec, as_of, None, 0, 0, f"{type(err).__name__}: {err}")
+                continue
+            results[(run_id, spec.name)] = outcome
+            stage = outcome.stage
+    return results, stage
+
+
 @dataclass(frozen=True)
 class DailyOutcome:
     reports: list[dict]
     sent_paths: dict[str, str | None]
-    customers_path: str
-    establishments_path: str
+    stages: dict[str, StageLog]
+
+
+def _sweep_runs(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
+                runs: list[tuple[datetime, str]], store: RunStore, stamps_id: str,
+                settings: Settings) -> tuple[dict[str, DailyOutcome], dict[str, StageLog]]:
+    """The three sweeps for each run in order; one report per run id."""
+    cap, cap_error = cap_or_error(worklist)
+    bases = {"customers": customers, "establishments": establishments}
+    logs = {
+        name: StageLog(bases[name], store.run_path(stamps_id, "stamps", name), settings) for name in CHAINS
+    }
+    with ThreadPoolExecutor(max_workers=len(CHAINS)) as pool:
+        futures = {
+            name: pool.submit(_run_chain, logs[name], specs, log, runs, cap, cap_error, store, settings)
+            for name, specs in CHAINS.items()
+        }
+        done = {name: f.result() for name, f in futures.items()}
+    results = {k: v for name in CHAINS for k, v in done[name][0].items()}
+    finals = {name: done[name][1] for name in CHAINS}
+
+    spark = customers.sparkSession
+    days: dict[str, DailyOutcome] = {}
+    for _, run_id in runs:
+        reports, paths = [], {}
+        for spec in (COMPANIES, PERSONS, ESTABLISHMENTS):
+            result = results[(run_id, spec.name)]
+            if isinstance(result, SweepOutcome):
+                reports.append(result.report)
+                paths[spec.name] = result.sent_path
+            else:
+                reports.append(result)
+                paths[spec.name] = None
+        write_table(report_frame(spark, reports), store.run_path(run_id, "report"), schemas.RUN_REPORT)
+        days[run_id] = DailyOutcome(reports, paths, finals)
+    return days, finals
 
 
 def daily_sweeps(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
                  as_of: str | datetime, store: RunStore, run_id: str,
-                 settings: Settings = DEFAULT_SETTINGS) -> DailyOutcome:
+                 settings: Settings = DEFAULT_SETTINGS, compact: bool = True) -> DailyOutcome:
     """Companies, persons and establishments for one run time and one cap.
 
-    Persons read the customer stage as the company sweep stamped it.  A
-    failing sweep is reported and the others still run on the last good stage.
+    Persons read the customer stage with the company sweep's stamps applied.
+    With ``compact`` the stamped stages are written as new snapshots under
+    ``<run_id>/customers`` and ``<run_id>/establishments``.
     """
-    spark = customers.sparkSession
-    cap, cap_error = cap_or_error(worklist)
-    stages = {"customers": customers, "establishments": establishments}
-    paths: dict[str, str | None] = {}
-    reports = []
-    stage_paths = {"customers": None, "establishments": None}
-    for spec in (COMPANIES, PERSONS, ESTABLISHMENTS):
-        try:
-            outcome = run_sweep(stages[spec.stage], log, as_of, spec, cap, store, run_id, settings, cap_error)
-        except Exception as err:  # reported, as the deployed sweeps print and carry on
-            reports.append(_report_row(spec, as_of, None, 0, 0, f"{type(err).__name__}: {err}"))
-            paths[spec.name] = None
-            continue
-        reports.append(outcome.report)
-        paths[spec.name] = outcome.sent_path
-        stages[spec.stage] = load_stage_snapshot(spark, outcome.stage_path)
-        stage_paths[spec.stage] = outcome.stage_path
-    for name, df in stages.items():
-        if stage_paths[name] is None:
-            stage_paths[name] = store.run_path(run_id, f"unchanged_{name}")
-            write_table(df, stage_paths[name], schemas.STAGE)
-    write_table(report_frame(spark, reports), store.run_path(run_id, "report"), schemas.RUN_REPORT)
-    return DailyOutcome(reports, paths, stage_paths["customers"], stage_paths["establishments"])
+    days, finals = _sweep_runs(
+        customers, establishments, log, worklist, [(parse_time(as_of), run_id)], store, run_id, settings
+    )
+    if compact:
+        for name, stage in finals.items():
+            stage.compact(store.run_path(run_id, name))
+    return days[run_id]
 
 
 def read_daily_report(spark: SparkSession, store: RunStore, run_id: str) -> DataFrame:
@@ -212,30 +312,27 @@ def read_daily_report(spark: SparkSession, store: RunStore, run_id: str) -> Data
 def sweep_backfill(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
                    first_day: date, last_day: date, time_of_day: time, store: RunStore, run_id: str,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Replay the daily sweeps day by day; each day reads the stages the day before wrote.
+    """Replay the daily sweeps day by day; each day sees the stamps of the days before.
 
-    Days depend on each other through the stamps, so they run in order.  Each
-    day's outputs live under ``<run_id>-<day>``; the summary is read back from
-    the written reports.
+    Days depend on each other through the stamps, so each stage's sweeps run
+    in order, but only stamp events are written between them; the stamped
+    stages are compacted once, under ``<run_id>/customers`` and
+    ``<run_id>/establishments``.  Each day's outputs live under
+    ``<run_id>-<day>``; the summary is read back from the written reports.
     """
     spark = customers.sparkSession
+    runs = []
     day = first_day
-    day_ids = []
     while day <= last_day:
-        day_id = f"{run_id}-{day.isoformat()}"
-        outcome = daily_sweeps(
-            customers, establishments, log, worklist, datetime.combine(day, time_of_day), store, day_id, settings
-        )
-        customers = load_stage_snapshot(spark, outcome.customers_path)
-        establishments = load_stage_snapshot(spark, outcome.establishments_path)
-        day_ids.append(day_id)
+        runs.append((datetime.combine(day, time_of_day), f"{run_id}-{day.isoformat()}"))
         day += timedelta(days=1)
-    reports = [read_daily_report(spark, store, d) for d in day_ids]
-    if not reports:
+    if not runs:
         return spark.createDataFrame([], "run_day DATE, sweep STRING, sent BIGINT, stamped BIGINT")
-    merged = reports[0]
-    for r in reports[1:]:
-        merged = merged.unionByName(r)
+    _, finals = _sweep_runs(customers, establishments, log, worklist, runs, store, run_id, settings)
+    for name, stage in finals.items():
+        stage.compact(store.run_path(run_id, name))
+    paths = [store.run_path(day_id, "report") for _, day_id in runs]
+    merged = spark.read.schema(schemas.RUN_REPORT).parquet(*paths)
     return merged.select(F.to_date("as_of").alias("run_day"), "sweep", "sent", "stamped")
 
 

@@ -86,6 +86,10 @@ PAIR = columns(
     "origin STRING, org_id BIGINT"
 )
 
+# One row per record id a sweep sent: the stamp that sweep applies, and the
+# sweep's place in the series of sweeps run on the same stage.
+STAMP = columns("entity_id BIGINT, seq INT, stamp_ts TIMESTAMP_NTZ")
+
 RUN_REPORT = columns(
     "sweep STRING, as_of TIMESTAMP_NTZ, gate_count BIGINT, has_work BOOLEAN, sent BIGINT, "
     "stamped BIGINT, error STRING"

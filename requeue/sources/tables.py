@@ -8,8 +8,6 @@ numbers, long ticket texts and far-off timestamps are kept as stored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +25,17 @@ class CapError(ValueError):
 
 
 def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``declared``, failing if the file disagrees."""
-    found = spark.read.parquet(path).schema
-    if not schemas.same_columns(found, declared):
+    """Read Parquet at ``path``, failing unless its columns are ``declared``.
+
+    The folder is listed once: the file's own schema is checked and, being
+    equal in names and types, is the one read with.
+    """
+    df = spark.read.parquet(path)
+    if not schemas.same_columns(df.schema, declared):
         raise SchemaMismatch(
-            f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
+            f"{path}: expected {declared.simpleString()}, found {df.schema.simpleString()}"
         )
-    return spark.read.schema(declared).parquet(path)
+    return df
 
 
 def load_request_log(spark: SparkSession, path: str) -> DataFrame:
@@ -65,29 +67,66 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-@dataclass(frozen=True)
+_LOADERS = {
+    "request_log": load_request_log,
+    "customers": load_customer_stage,
+    "establishments": load_establishment_stage,
+    "worklist": load_worklist,
+    "commands": load_commands,
+}
+
+
 class Tables:
-    """The five normalised inputs of one run."""
+    """The five normalised inputs of one run, each read on first use.
+
+    A job that needs two tables lists and checks only those two.  Frames
+    given to the constructor (or to ``replace``) are used as they are.
+    """
 
-    request_log: DataFrame
-    customers: DataFrame
-    establishments: DataFrame
-    worklist: DataFrame
-    commands: DataFrame
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(_LOADERS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark = spark
+        self._folder = folder
+        self._frames = dict(frames)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Read the tables from ``folder``, one ``<table>.parquet`` each."""
-        files = schemas.TABLE_FILES
-        return cls(
-            request_log=load_request_log(spark, table_path(folder, files["request_log"])),
-            customers=load_customer_stage(spark, table_path(folder, files["customers"])),
-            establishments=load_establishment_stage(
-                spark, table_path(folder, files["establishments"])
-            ),
-            worklist=load_worklist(spark, table_path(folder, files["worklist"])),
-            commands=load_commands(spark, table_path(folder, files["commands"])),
-        )
+        """The tables of ``folder``, one ``<table>.parquet`` each."""
+        return cls(spark, folder)
+
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """A copy with some tables swapped, e.g. one micro-batch of commands."""
+        return Tables(self._spark, self._folder, **{**self._frames, **frames})
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._folder is None:
+                raise ValueError(f"no {name} table given and no folder to read it from")
+            path = table_path(self._folder, schemas.TABLE_FILES[name])
+            self._frames[name] = _LOADERS[name](self._spark, path)
+        return self._frames[name]
+
+    @property
+    def request_log(self) -> DataFrame:
+        return self._get("request_log")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def establishments(self) -> DataFrame:
+        return self._get("establishments")
+
+    @property
+    def worklist(self) -> DataFrame:
+        return self._get("worklist")
+
+    @property
+    def commands(self) -> DataFrame:
+        return self._get("commands")
 
 
 def batch_limit(worklist: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ operators unchanged on each micro-batch:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,7 +88,7 @@ def start_run_commands_stream(commands: DataFrame, tables: Tables, paths: Stream
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            execute_commands(replace(tables, commands=batch), store, f"batch-{batch_id:09d}", settings)
+            execute_commands(tables.replace(commands=batch), store, f"batch-{batch_id:09d}", settings)
         finally:
             batch.unpersist()
 
