@@ -1,69 +1,39 @@
 """Newest request time per tax number, kept current as the history streams in.
 
-State per tax number lives in Spark's state store: the newest request time
-seen and the distinct request ids at that time (a map state, one entry per
-id, so a large burst of tied requests is not one big value).  A newer time
-resets the ids; an older, late row changes nothing; a double-loaded copy of
-an id already counted changes nothing.
-
-Each change is appended to a changelog sink with a per-key version, through
-the checkpointed file sink; the current table is the last version of each
-tax number.  Restarting from the checkpoint replays neither state nor rows.
+Both stateful steps are Spark's own, run in the JVM and kept in the
+checkpointed state store:
+
+1. copies are dropped (``dropDuplicates`` on tax number, time and request
+   id); that state is keyed by the request, so it spreads over the cluster by
+   hash and no hot tax number gathers its ids in one place;
+2. the distinct requests are counted per tax number and request time, a
+   streaming aggregation in update mode, partially aggregated before its
+   shuffle.
+
+Each micro-batch's changed counts go to a changelog folder named by the
+batch id; a batch replayed after a failure overwrites its own folder, so a
+restart adds nothing twice.  The current table takes, per tax number, the
+newest time and the count of the latest batch at that time: a late row
+older than the newest only changes a count nobody reads.
+
+A per-key Python state function would keep less state (one row per tax
+number) but pays a fixed cost per key and batch that measured several times
+the whole JVM pipeline, so it is not used.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from requeue import schemas
 from requeue.functions.text import empty_to_null
 from requeue.streaming.commands import StreamPaths
 
 CHANGES = schemas.columns("tax_number STRING, request_ts TIMESTAMP_NTZ, requests BIGINT, version BIGINT")
-_NEWEST = schemas.columns("request_ts TIMESTAMP_NTZ, requests BIGINT, version BIGINT")
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class NewestRequestTime(StatefulProcessor):
-    """Tracks, per tax number, the newest request time and its distinct ids."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", _NEWEST)
-        self.ids = handle.getMapState("ids", "request_id BIGINT", "seen BOOLEAN")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        current = self.newest.get() if self.newest.exists() else None
-        ts, count, version = (current[0], int(current[1]), int(current[2])) if current else (None, 0, 0)
-        changed = False
-        for chunk in rows:
-            chunk_ts = chunk["request_ts"].max()
-            if ts is None or chunk_ts > pd.Timestamp(ts):
-                ts, count, changed = chunk_ts, 0, True
-                self.ids.clear()
-            at_newest = chunk.loc[chunk["request_ts"] == pd.Timestamp(ts), "request_id"].drop_duplicates()
-            for request_id in at_newest.tolist():
-                if not self.ids.containsKey((int(request_id),)):
-                    self.ids.updateValue((int(request_id),), (True,))
-                    count += 1
-                    changed = True
-        if changed:
-            version += 1
-            self.newest.update((pd.Timestamp(ts).to_pydatetime(), count, version))
-            yield pd.DataFrame(
-                {"tax_number": [key[0]], "request_ts": [pd.Timestamp(ts)], "requests": [count], "version": [version]}
-            )
-
-    def close(self) -> None:
-        pass
-
-
 def request_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests from Parquet files arriving in ``folder`` whose names match ``file_pattern``."""
@@ -73,28 +43,36 @@ def request_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parq
     return empty_to_null(reader.parquet(folder))
 
 
+def request_counts(requests: DataFrame) -> DataFrame:
+    """Distinct requests per tax number and time; rows with NULL tax number or time are ignored."""
+    return (
+        requests.filter(F.col("tax_number").isNotNull() & F.col("request_ts").isNotNull())
+        .select("tax_number", "request_ts", "request_id")
+        .dropDuplicates(["tax_number", "request_ts", "request_id"])
+        .groupBy("tax_number", "request_ts")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
 def start_latest_requests_stream(requests: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Start the stateful tracker; rows with NULL tax number or time are ignored."""
+    """Start the tracker over a request stream; its changes go to the changelog folder."""
     spark = requests.sparkSession
-    # Ship the processor class itself to the Python workers, so they need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[NewestRequestTime.__module__])
-    keyed = requests.filter(F.col("tax_number").isNotNull() & F.col("request_ts").isNotNull()).select(
-        "tax_number", "request_id", "request_ts"
-    )
-    changes = keyed.groupBy("tax_number").transformWithStateInPandas(
-        statefulProcessor=NewestRequestTime(),
-        outputStructType=CHANGES,
-        outputMode="Append",
-        timeMode="None",
-    )
+    sink = paths.sink("latest_changes")
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("tax_number", "request_ts", "requests", F.lit(batch_id).cast("bigint").alias("version"))
+        changes.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, ROCKSDB_PROVIDER)
     try:
-        writer = changes.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint("latest"))
+        writer = (
+            request_counts(requests).writeStream.outputMode("update").foreachBatch(write_changes)
+            .option("checkpointLocation", paths.checkpoint("latest"))
+        )
         writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(paths.sink("latest_changes"))
+        return writer.start()
     finally:
         if previous is not None:
             spark.conf.set(key, previous)
@@ -104,8 +82,8 @@ def start_latest_requests_stream(requests: DataFrame, paths: StreamPaths, availa
 
 def read_latest(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current newest time and request count of every tax number."""
-    changes = spark.read.schema(CHANGES).parquet(paths.sink("latest_changes"))
+    changes = spark.read.schema(CHANGES).parquet(f"{paths.sink('latest_changes')}/batch=*")
     last = changes.groupBy("tax_number").agg(
-        F.max_by(F.struct("request_ts", "requests"), "version").alias("s")
+        F.max_by(F.struct("request_ts", "requests"), F.struct("request_ts", "version")).alias("s")
     )
     return last.select("tax_number", F.col("s.request_ts").alias("request_ts"), F.col("s.requests").alias("requests"))
