@@ -189,6 +189,11 @@ def route_contracts_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.route_contracts_by_key(_tables(spark, tables_dir).commands)
 
 
+def route_contracts_by_key_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-record contract routing with the full origin table, as ticket routing has."""
+    return C.route_contracts_by_key(_tables(spark, tables_dir).commands, Settings(fix_key_routing=True))
+
+
 def rescreen_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return C.rescreen_by_ticket(t.commands, t.worklist, t.customers, t.establishments)
@@ -366,6 +371,30 @@ def sweep_establishments_uncapped(spark: SparkSession, tables_dir: str, as_of: s
     return _sent(spark, outcome)
 
 
+def sweep_establishments_intended(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of,
+                                  output_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The uncapped establishment sweep with the intended survivor rule.
+
+    The deployed rule keeps every establishment row; this one keeps the
+    highest id per status and tax number, in the selection and the gate.
+    """
+    outcome, _, _ = _run_one_sweep(spark, tables_dir, S.ESTABLISHMENTS, False, as_of, output_root, run_id,
+                                   Settings(fix_establishment_survivor=True))
+    return _sent(spark, outcome)
+
+
+def sweep_companies_older_stamps(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of,
+                                 output_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The uncapped company sweep where a stamp from any earlier day makes a record due.
+
+    As deployed, only a stamp from exactly the day before does, so a record
+    whose daily run was missed is never resent.
+    """
+    outcome, _, _ = _run_one_sweep(spark, tables_dir, S.COMPANIES, False, as_of, output_root, run_id,
+                                   Settings(retry_older_stamps=True))
+    return _sent(spark, outcome)
+
+
 def stamp_retries(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of,
                   output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The customer stage after the company sweep's stamps.
