@@ -33,6 +33,7 @@ from requeue import schemas
 from requeue.functions.clock import parse_time
 from requeue.functions.payload import birth_date_for
 from requeue.operators.joins import BROADCAST_ROWS
+from requeue.operators.latest import latest_recent_requests
 from requeue.operators.sweep import (
     COMPANIES,
     ESTABLISHMENTS,
@@ -225,18 +226,33 @@ def cap_or_error(worklist: DataFrame) -> tuple[int | None, str | None]:
 CHAINS = {"customers": (COMPANIES, PERSONS), "establishments": (ESTABLISHMENTS,)}
 
 
-def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], log: DataFrame, runs: list[tuple[datetime, str]],
-               cap: int | None, cap_error: str | None, store: RunStore,
+def window_requests(log: DataFrame, as_of: datetime, store: RunStore, run_id: str,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The newest requests of each tax number inside the run's window, written once per run.
+
+    Every sweep of the run (gate and selection alike) starts from exactly
+    these rows, copies included: the newest rows of the newest rows are the
+    same rows.  So the history is scanned and aggregated once per run time
+    instead of twice per sweep, and later steps read a small table.
+    """
+    path = store.run_path(run_id, "window_requests")
+    write_table(latest_recent_requests(log, as_of, settings), path, schemas.REQUEST_LOG)
+    return read_table(log.sparkSession, path, schemas.REQUEST_LOG)
+
+
+def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], windows: dict[str, DataFrame],
+               runs: list[tuple[datetime, str]], cap: int | None, cap_error: str | None, store: RunStore,
                settings: Settings) -> tuple[dict[tuple[str, str], SweepOutcome | dict], StageLog]:
     """Run ``specs`` on one stage for each ``(as_of, run_id)`` in order.
 
-    A failing sweep is reported and the chain goes on with the last good stage.
+    ``windows`` holds each run's ``window_requests``.  A failing sweep is
+    reported and the chain goes on with the last good stage.
     """
     results: dict[tuple[str, str], SweepOutcome | dict] = {}
     for as_of, run_id in runs:
         for spec in specs:
             try:
-                outcome = run_sweep(stage, log, as_of, spec, cap, store, run_id, settings, cap_error)
+                outcome = run_sweep(stage, windows[run_id], as_of, spec, cap, store, run_id, settings, cap_error)
             except Exception as err:  # reported, as the deployed sweeps print and carry on
                 results[(run_id, spec.name)] = _report_row(spec, as_of, None, 0, 0, f"{type(err).__name__}: {err}")
                 continue
@@ -257,13 +273,14 @@ def _sweep_runs(customers: DataFrame, establishments: DataFrame, log: DataFrame,
                 settings: Settings) -> tuple[dict[str, DailyOutcome], dict[str, StageLog]]:
     """The three sweeps for each run in order; one report per run id."""
     cap, cap_error = cap_or_error(worklist)
+    windows = {run_id: window_requests(log, as_of, store, run_id, settings) for as_of, run_id in runs}
     bases = {"customers": customers, "establishments": establishments}
     logs = {
         name: StageLog(bases[name], store.run_path(stamps_id, "stamps", name), settings) for name in CHAINS
     }
     with ThreadPoolExecutor(max_workers=len(CHAINS)) as pool:
         futures = {
-            name: pool.submit(_run_chain, logs[name], specs, log, runs, cap, cap_error, store, settings)
+            name: pool.submit(_run_chain, logs[name], specs, windows, runs, cap, cap_error, store, settings)
             for name, specs in CHAINS.items()
         }
         done = {name: f.result() for name, f in futures.items()}
