@@ -375,7 +375,7 @@ def sweep_establishments_intended(spark: SparkSession, tables_dir: str, as_of: s
                                   output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The uncapped establishment sweep with the intended survivor rule.
 
-    The deployed rule keeps every establishment row; this one keeps the
+    The standard rule keeps every establishment row; this one keeps the
     highest id per status and tax number, in the selection and the gate.
     """
     outcome, _, _ = _run_one_sweep(spark, tables_dir, S.ESTABLISHMENTS, False, as_of, output_root, run_id,
@@ -387,7 +387,7 @@ def sweep_companies_older_stamps(spark: SparkSession, tables_dir: str, as_of: st
                                  output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The uncapped company sweep where a stamp from any earlier day makes a record due.
 
-    As deployed, only a stamp from exactly the day before does, so a record
+    By the standard rule only a stamp from exactly the day before does, so a record
     whose daily run was missed is never resent.
     """
     outcome, _, _ = _run_one_sweep(spark, tables_dir, S.COMPANIES, False, as_of, output_root, run_id,

@@ -69,8 +69,8 @@ def surviving_customers(stage: DataFrame) -> DataFrame:
 def surviving_establishments(stage: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The establishment sweep's survivor rule.
 
-    As deployed, the rule compares each row's id with the maximum of its own
-    id, so every row with an id survives.  The ``fix_establishment_survivor``
+    By the standard rule, each row's id is compared with the maximum of its
+    own id, so every row with an id survives.  The ``fix_establishment_survivor``
     correction keeps the highest id per status and tax number instead.
     """
     if settings.fix_establishment_survivor:

@@ -62,7 +62,7 @@ def handler_of(column: str = "origin", settings: Settings = DEFAULT_SETTINGS) ->
 def strict_handler_of(column: str = "origin", settings: Settings = DEFAULT_SETTINGS) -> Column:
     """Single-record routing: only the strict origin has a handler.
 
-    The deployed single-record branches for the other handlers require the
+    The standard single-record branches for the other handlers require the
     origin to equal two values at once and never match.  The
     ``fix_key_routing`` correction uses the full routing table instead.
     """

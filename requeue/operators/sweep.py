@@ -2,9 +2,8 @@
 
 A sweep finds screening requests that got no answer, pairs each with the due
 staged records of the same tax number, lets the first request to reach a
-record claim it, caps the run and stamps what it sent.  The deployed code did
-this with nested cursor loops that read their own updates; here every step is
-a set operation:
+record claim it, caps the run and stamps what it sent.  Row by row this is a
+nested loop that reads its own updates; here every step is a set operation:
 
 * open requests: newest request of its tax number, inside the look-back
   window, of the sweep's type, unanswered, not from the excluded source;

@@ -110,7 +110,7 @@ def rescreen_by_key(commands: DataFrame, customers: DataFrame, establishments: D
 
 
 def rejected_commands(commands: DataFrame, worklist: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Commands the deployed jobs end with an error, as rows instead of failures.
+    """Commands that end a run with an error, as rows instead of failures.
 
     A publish command of an unknown type fails when it names no ticket, or
     when its ticket has at least one worklist row; a ticketless contract

@@ -253,7 +253,7 @@ def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], windows: dict[str,
         for spec in specs:
             try:
                 outcome = run_sweep(stage, windows[run_id], as_of, spec, cap, store, run_id, settings, cap_error)
-            except Exception as err:  # reported, as the deployed sweeps print and carry on
+            except Exception as err:  # reported; the other sweeps still run
                 results[(run_id, spec.name)] = _report_row(spec, as_of, None, 0, 0, f"{type(err).__name__}: {err}")
                 continue
             results[(run_id, spec.name)] = outcome

@@ -2,7 +2,7 @@
 
 The plain replay decides each sweep with ``compute_sweep`` and rewrites the
 whole stage with ``stamp_retries`` after it, freezing every snapshot, which
-is how the deployed job behaves.  The replay job keeps stamps as events and
+is the behaviour the replay must reproduce.  The replay job keeps stamps as events and
 runs the two stages side by side; its report and final stages must match.
 """
 
