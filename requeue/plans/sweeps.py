@@ -273,7 +273,10 @@ def _sweep_runs(customers: DataFrame, establishments: DataFrame, log: DataFrame,
                 settings: Settings) -> tuple[dict[str, DailyOutcome], dict[str, StageLog]]:
     """The three sweeps for each run in order; one report per run id."""
     cap, cap_error = cap_or_error(worklist)
-    windows = {run_id: window_requests(log, as_of, store, run_id, settings) for as_of, run_id in runs}
+    # The run times' windows are independent of each other and of the stamps.
+    with ThreadPoolExecutor(max_workers=min(4, len(runs))) as pool:
+        written = pool.map(lambda run: window_requests(log, run[0], store, run[1], settings), runs)
+        windows = {run_id: df for (_, run_id), df in zip(runs, written)}
     bases = {"customers": customers, "establishments": establishments}
     logs = {
         name: StageLog(bases[name], store.run_path(stamps_id, "stamps", name), settings) for name in CHAINS
