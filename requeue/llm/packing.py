@@ -48,15 +48,17 @@ def pack(
         encoder = task_encoder(*files)
         for batch in texts:
             ends, starts, lengths, tokens, totals = [0], [], [], [], []
-            for ids in encoder.encode(text.as_py() for text in batch):
-                ids, at = ids + end, 0
-                for length in binary_lengths(len(ids) // 4, longest):
-                    starts.append(at)
-                    lengths.append(length)
-                    tokens.append(ids[4 * at : 4 * (at + length)])
-                    totals.append(len(ids) // 4)
-                    at += length
-                ends.append(len(starts))
+            for part in encoder.encode(batch):
+                codes, cuts = part.values.to_numpy().astype("<u4").tobytes(), part.offsets.to_numpy().tolist()
+                for first, last in zip(cuts, cuts[1:], strict=False):
+                    ids, at = codes[4 * first : 4 * last] + end, 0
+                    for length in binary_lengths(len(ids) // 4, longest):
+                        starts.append(at)
+                        lengths.append(length)
+                        tokens.append(ids[4 * at : 4 * (at + length)])
+                        totals.append(len(ids) // 4)
+                        at += length
+                    ends.append(len(starts))
             columns = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary()), pa.array(totals, pa.int64())]
             cut = pa.StructArray.from_arrays(columns, names=["start", "length", "tokens", "doc_tokens"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), cut)

@@ -10,36 +10,32 @@ merges, so the lexicon changes the speed and never the ids.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import tempfile
 import unicodedata
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from tokenizers import Tokenizer
 
 from requeue.llm.tables import table
 
 # White space as the tokenizer counts it: four separators that Python adds are ordinary characters.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
-# Python's split() also breaks at these; texts that hold one take the slower split.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 LEXICON_WORDS = 50_000
-# Symbols of a word beyond which its pairs are queued.
-LONG_WORD = 200
 # Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 # Characters of text whose words are looked up together.
-LOOKUP_CHARACTERS = 4_000_000
+LOOKUP_CHARACTERS = 8_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -49,74 +45,28 @@ def byte_symbols() -> list[str]:
     return [chr(256 + hidden.index(b)) if b in set(hidden) else chr(b) for b in range(256)]
 
 
-def words_of(text: str) -> list[str]:
-    if _SEPARATORS.search(text):
-        return [word for word in _SPACES.split(text) if word]
-    return text.split()
-
-
 class Vocabulary:
-    """A tokenizer file's vocabulary, merges and split pattern."""
+    """A tokenizer file's vocabulary, split pattern and merges."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        model = spec["model"]
-        self.ids: dict[str, int] = dict(model["vocab"])
-        self.word_end: str = model["end_of_word_suffix"] or ""
-        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"])
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
+        self.model = Tokenizer.from_file(path).model
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         split = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
         self.split = regex.compile(split["pattern"]["Regex"])
-        self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.symbols = byte_symbols()
         self.merged: dict[str, list[int]] = {}
-        names = self.ids | self.special
+        names = spec["model"]["vocab"] | self.special
         self.tokens = [""] * (max(names.values()) + 1)
         for token, number in names.items():
             self.tokens[number] = token
 
-    def merge(self, word: str) -> list[int]:
-        """Ids of one pre-token: the best ranked pair is merged first, the leftmost among equals."""
-        parts = [self.symbols[b] for b in word.encode()]
-        parts[-1] += self.word_end
-        if len(parts) > LONG_WORD:
-            return [self.ids[part] for part in self._merge_long(parts)]
-        rank, none = self.ranks.get, len(self.ranks)
-        near = [rank(pair, none) for pair in zip(parts, parts[1:], strict=False)]
-        while near and (best := min(near)) < none:
-            i = near.index(best)
-            parts[i] += parts.pop(i + 1)
-            del near[i]
-            if i:
-                near[i - 1] = rank((parts[i - 1], parts[i]), none)
-            if i < len(near):
-                near[i] = rank((parts[i], parts[i + 1]), none)
-        return [self.ids[part] for part in parts]
-
-    def _merge_long(self, parts: list[str | None]) -> list[str]:
-        """The same merges with a queue of pairs, whose cost per merge hardly grows with the word."""
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j < len(parts) and (rank := self.ranks.get((parts[i], parts[j]))) is not None:
-                heapq.heappush(queue, (rank, i, parts[i], parts[j]))
-
-        for i in range(len(parts) - 1):
-            offer(i, i + 1)
-        while queue:
-            _, i, left, right = heapq.heappop(queue)
-            j = after[i]
-            if parts[i] != left or j >= len(parts) or parts[j] != right:
-                continue
-            parts[i], parts[j], after[i] = left + right, None, after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            offer(before[i], i)
-            offer(i, after[i])
-        return [part for part in parts if part is not None]
+    def merge(self, token: str) -> list[int]:
+        """Ids of one pre-token, its bytes merged pair by pair in the order of the vocabulary."""
+        shown = token if token.isascii() and token.isprintable() else "".join(self.symbols[b] for b in token.encode())
+        return [part.id for part in self.model.tokenize(shown)]
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a stretch without white space; special tokens are found in it as written."""
@@ -219,39 +169,52 @@ class Transducer:
         return self.lists[2 + self.words :][at[0] : at[1]]
 
 
+def word_lists(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, which may hold empty ones."""
+    if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
+        # Arrow breaks at these signs, which are no white space to the tokenizer.
+        return pa.array([_SPACES.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
+
+
 class Encoder:
-    """Ids of texts as little-endian 32-bit numbers; remembers the words that it has met."""
+    """Ids of texts; remembers the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: np.ndarray) -> None:
         self.vocabulary, self.lexicon = vocabulary, Transducer(lexicon)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.known]
-        places = self.lexicon.find([word.encode("utf-8", "surrogatepass") for word in new]).tolist()
-        for word, place in zip(new, places, strict=True):
-            ids = self.lexicon.ids(place) if place >= 0 else np.array(self.vocabulary.encode_word(word), "<u4")
-            self.known[word] = ids.astype("<u4").tobytes()
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text in turn; none for a null or empty one."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(words_of(text or ""))
-            size += len(text or "")
-            if size > LOOKUP_CHARACTERS:
-                yield from self._flush(waiting)
-                waiting, size = [], 0
-        yield from self._flush(waiting)
-
-    def _flush(self, texts: list[list[str]]) -> Iterator[bytes]:
+    def _learn(self, words: list[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
             self.vocabulary.merged.clear()
-        self._learn(set().union(*texts))
-        get = self.known.__getitem__
-        for words in texts:
-            yield b"".join(map(get, words))
+        new = [word for word in words if word not in self.known]
+        places = self.lexicon.find([word.encode() for word in new]).tolist()
+        for word, place in zip(new, places, strict=True):
+            ids = self.lexicon.ids(place) if place >= 0 else np.array(self.vocabulary.encode_word(word), np.int32)
+            self.known[word] = ids.tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of all texts in turn, some thousand texts at a time; none for a null or empty one."""
+        texts = pc.fill_null(texts, "")
+        share = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)) // LOOKUP_CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            yield self._encode(texts.slice(start, end - start))
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        lists = word_lists(texts)
+        coded = lists.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        rows = list(map(self.known.__getitem__, words))
+        ids, length = np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4
+        used = coded.indices.to_numpy()
+        # Each word in the texts takes its stretch of ids: its start, less the ids before it, plus the place.
+        counts = length[used]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(length) - length)[used] - ends[:-1], counts) + np.arange(ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends[lists.offsets.to_numpy()].astype(np.int32)), pa.array(ids[places]))
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -269,14 +232,10 @@ def task_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words that a batch of texts repeats."""
     for batch in batches:
-        count: Counter[str] = Counter()
-        for text in batch.column(0):
-            count.update(words_of(text.as_py() or ""))
-        rows = [(word, n) for word, n in count.items() if n > 2]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
-            names=["word", "n"],
-        )
+        words = word_lists(pc.fill_null(batch.column(0), "")).values
+        counts = words.value_counts()
+        counts = counts.filter(pc.greater(counts.field("counts"), 2))
+        yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
 
 
 def default_vocabulary() -> str:
@@ -318,9 +277,7 @@ def encode(text: Column, files: tuple[str, str]) -> Column:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(*files)
         for batch in texts:
-            found = list(encoder.encode(text.as_py() for text in batch))
-            ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.concat_arrays(encoder.encode(batch))
 
     return ids(text)
 
