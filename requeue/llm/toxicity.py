@@ -127,16 +127,18 @@ def learned_words(labelled: DataFrame, most: int = LEARNED_WORDS) -> list[str]:
     return [row.word for row in typical.orderBy(F.desc("toxic"), "word").limit(most).collect()]
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> tuple[list[str], PipelineModel | None, float]:
-    """Lexicon, model and the share of toxic texts, from at most ``rows`` of ``labelled`` (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[list[str], PipelineModel | None, float]:
+    """Lexicon, model and the share of toxic texts, from at most ``rows`` of ``labels`` (doc_id, toxic).
 
     The rows are picked by a hash of doc_id, the same at every run.  Where a class has no row,
     there's no model, and the share is the score of every text.
     """
+    # At most ``rows`` small rows, so a broadcast is safe and the texts aren't shuffled.
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     part = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(4))
     sample = keep(
-        labelled.where("text is not null and toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        .select("text", F.col("toxic").cast("int").alias("toxic"), (part == 0).alias("calibrates"))
+        labelled.where("text is not null").select("text", F.col("toxic").cast("int").alias("toxic"), (part == 0).alias("calibrates"))
     )
     classes = {(row.calibrates, row.toxic): row["count"] for row in sample.groupBy("calibrates", "toxic").count().collect()}
     toxic = sum(n for (_, label), n in classes.items() if label)
@@ -177,9 +179,7 @@ def fit_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tupl
     """A model from the labelled documents that aren't held out."""
     labels = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).where("toxic in (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # At most FIT_ROWS small rows, so a broadcast is safe and the texts aren't shuffled.
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
-    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    return fit(docs, labels)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
