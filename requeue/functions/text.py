@@ -36,8 +36,3 @@ def empty_to_null(df: DataFrame) -> DataFrame:
 def differs_from(column: str, value: str) -> Column:
     """``column != value`` with SQL semantics: NULL and blank never pass."""
     return present(column) & (F.col(column) != F.lit(value))
-
-
-def audit_text(*parts: Column | str) -> Column:
-    """Concatenate values as text for audit lines; NULL reads as empty."""
-    return F.concat_ws("", *[F.col(p) if isinstance(p, str) else p for p in parts])

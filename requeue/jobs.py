@@ -171,22 +171,43 @@ def max_request_per_party(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- commands
 
-def publish_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return C.publish_by_ticket(t.commands, t.worklist)
+def _rejects(t: T.Tables, store: O.RunStore, run_id: str, option: int) -> None:
+    O.write_rejects(C.rejected_commands(t.commands.where(F.col("option") == option), t.worklist), store, run_id)
 
 
-def publish_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.publish_by_key(_tables(spark, tables_dir).commands)
+def publish_by_ticket(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    """Messages of the commands that name a ticket, as written to the outbox, beside the rejects."""
+    t, store, rid = _tables(spark, tables_dir), _store(spark, output_root), run_id or new_run_id("publish-ticket")
+    path = O.write_messages(C.publish_by_ticket(t.commands, t.worklist), store, rid)
+    _rejects(t.replace(commands=t.commands.where("ticket is not null")), store, rid, C.PUBLISH)
+    return O.read_messages(spark, path)
 
 
-def route_contracts_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_by_key(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                   run_id: str | None = None) -> DataFrame:
+    """Messages of the commands for a single record, as written to the outbox, beside the rejects."""
+    t, store, rid = _tables(spark, tables_dir), _store(spark, output_root), run_id or new_run_id("publish-key")
+    path = O.write_messages(C.publish_by_key(t.commands), store, rid)
+    _rejects(t.replace(commands=t.commands.where("ticket is null")), store, rid, C.PUBLISH)
+    return O.read_messages(spark, path)
+
+
+def route_contracts_by_ticket(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                              run_id: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return C.route_contracts_by_ticket(t.commands, t.worklist)
+    path = O.write_contracts(C.route_contracts_by_ticket(t.commands, t.worklist), _store(spark, output_root),
+                             run_id or new_run_id("route-ticket"))
+    return O.read_contracts(spark, path)
 
 
-def route_contracts_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.route_contracts_by_key(_tables(spark, tables_dir).commands)
+def route_contracts_by_key(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                           run_id: str | None = None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Contracts of the commands for a single record, as written to the outbox, beside the rejects."""
+    t, store, rid = _tables(spark, tables_dir), _store(spark, output_root), run_id or new_run_id("route-key")
+    path = O.write_contracts(C.route_contracts_by_key(t.commands, settings), store, rid)
+    _rejects(t, store, rid, C.ROUTE)
+    return O.read_contracts(spark, path)
 
 
 def route_contracts_by_key_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,19 +215,28 @@ def route_contracts_by_key_intended(spark: SparkSession, tables_dir: str) -> Dat
     return C.route_contracts_by_key(_tables(spark, tables_dir).commands, Settings(fix_key_routing=True))
 
 
-def rescreen_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rescreen_by_ticket(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                       run_id: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return C.rescreen_by_ticket(t.commands, t.worklist, t.customers, t.establishments)
+    path = O.write_requests(C.rescreen_by_ticket(t.commands, t.worklist, t.customers, t.establishments),
+                            _store(spark, output_root), run_id or new_run_id("rescreen-ticket"))
+    return O.read_requests(spark, path)
 
 
-def rescreen_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rescreen_by_key(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return C.rescreen_by_key(t.commands, t.customers, t.establishments)
+    path = O.write_requests(C.rescreen_by_key(t.commands, t.customers, t.establishments),
+                            _store(spark, output_root), run_id or new_run_id("rescreen-key"))
+    return O.read_requests(spark, path)
 
 
-def rejected_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_commands(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return C.rejected_commands(t.commands, t.worklist)
+    path = O.write_rejects(C.rejected_commands(t.commands, t.worklist), _store(spark, output_root),
+                           run_id or new_run_id("rejects"))
+    return O.read_rejects(spark, path)
 
 
 def run_commands(spark: SparkSession, tables_dir: str, output_root: str | None = None,
@@ -325,6 +355,10 @@ def _run_one_sweep(spark: SparkSession, tables_dir: str, spec: S.SweepSpec, capp
     rid = run_id or new_run_id(spec.name)
     stage = SW.StageLog(_stage_of(t, spec), store.run_path(rid, "stamps", spec.stage), settings)
     outcome = SW.run_sweep(stage, t.request_log, as_of, spec, cap, store, rid, settings, cap_error)
+    O.write_table(SW.report_frame(spark, [outcome.report]), store.run_path(rid, "report"), schemas.RUN_REPORT)
+    if cap_error:
+        raise T.CapError(cap_error)
+    outcome.stage.compact(store.run_path(rid, spec.stage))
     return outcome, store, rid
 
 
@@ -397,12 +431,9 @@ def sweep_companies_older_stamps(spark: SparkSession, tables_dir: str, as_of: st
 
 def stamp_retries(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of,
                   output_root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """The customer stage after the company sweep's stamps.
-
-    Read as the input snapshot with the sweep's written stamp events applied.
-    """
-    outcome, _, _ = _run_one_sweep(spark, tables_dir, S.COMPANIES, True, as_of, output_root, run_id)
-    return outcome.stage.current()
+    """The customer stage after the company sweep's stamps, as written in the new snapshot."""
+    _, store, rid = _run_one_sweep(spark, tables_dir, S.COMPANIES, True, as_of, output_root, run_id)
+    return O.read_table(spark, store.run_path(rid, S.COMPANIES.stage), schemas.STAGE)
 
 
 def run_report(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of, sweep: str = "companies",
@@ -459,7 +490,7 @@ def publish_stream(spark: SparkSession, tables_dir: str, output_root: str | None
     """Publish messages for the command table read as a stream, until it is drained."""
     t = _tables(spark, tables_dir)
     paths = _stream_paths(spark, output_root, "publish")
-    stream = SC.command_stream(spark, tables_dir, f"{schemas.TABLE_FILES['commands']}.parquet")
+    stream = SC.command_stream(spark, f"{tables_dir}/{{{schemas.TABLE_FILES['commands']}}}.parquet")
     for q in SC.start_publish_stream(stream, t.worklist, paths):
         q.awaitTermination()
     return SC.read_published(spark, paths)
@@ -469,7 +500,7 @@ def run_commands_stream(spark: SparkSession, tables_dir: str, output_root: str |
     """The full command dispatch over the command table read as a stream."""
     t = _tables(spark, tables_dir)
     paths = _stream_paths(spark, output_root, "commands")
-    stream = SC.command_stream(spark, tables_dir, f"{schemas.TABLE_FILES['commands']}.parquet")
+    stream = SC.command_stream(spark, f"{tables_dir}/{{{schemas.TABLE_FILES['commands']}}}.parquet")
     SC.start_run_commands_stream(stream, t, paths).awaitTermination()
     return SC.read_stream_actions(spark, paths)
 
@@ -477,6 +508,6 @@ def run_commands_stream(spark: SparkSession, tables_dir: str, output_root: str |
 def latest_requests_stream(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Newest request time per tax number, maintained by a stateful stream over the history."""
     paths = _stream_paths(spark, output_root, "latest")
-    stream = SL.request_stream(spark, tables_dir, f"{schemas.TABLE_FILES['request_log']}.parquet")
+    stream = SL.request_stream(spark, f"{tables_dir}/{{{schemas.TABLE_FILES['request_log']}}}.parquet")
     SL.start_latest_requests_stream(stream, paths).awaitTermination()
     return SL.read_latest(spark, paths)

@@ -67,11 +67,6 @@ SWEEPS_BY_NAME = {s.name: s for s in SWEEPS}
 PAIR_COLUMNS = ["request_id", "request_ts", "tax_number", "entity_id", "origin", "org_id"]
 REQUEST_ORDER = ["request_ts", "request_id", "tax_number"]
 
-# Caps up to this size use Spark's ordered take (each task keeps at most
-# ``cap`` rows); larger caps use a range-partitioned exact cut.
-TAKE_ORDERED_MAX = 100_000
-
-
 def _window_requests(log: DataFrame, as_of: str | datetime, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Requests in the look-back window, and the newest time of each tax number there."""
     window = log.filter(in_window("request_ts", as_of, settings) & present("tax_number"))
@@ -205,31 +200,27 @@ def pair_order() -> list:
 def cap_batch(claimed: DataFrame, cap: int | None) -> DataFrame:
     """The first ``max(0, cap)`` claims in pair order; ``None`` keeps all.
 
-    Small caps use an ordered take, which holds at most ``cap`` rows per task.
-    A large cap is cut exactly without funnelling rows through one task: the
-    claims are counted first (all fit: nothing to cut), else range-partitioned
-    in pair order and checkpointed, and each partition keeps the rows that
-    fall before the cut given the row counts of the partitions before it.
+    Claims are range-partitioned in pair order and checkpointed; each partition
+    keeps the rows that fall before the cut, given the row counts of the
+    partitions before it.  No task gets more than its range.
     """
     if cap is None:
         return claimed
     n = max(0, int(cap))
     if n == 0:
         return claimed.limit(0)
-    if n <= TAKE_ORDERED_MAX:
-        return claimed.orderBy(*pair_order()).limit(n)
     return _cut_sorted(claimed, n)
 
 
 def _cut_sorted(claimed: DataFrame, n: int) -> DataFrame:
-    if claimed.count() <= n:
-        return claimed
     spark = claimed.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = claimed.repartitionByRange(parts, *pair_order()).sortWithinPartitions(*pair_order()).checkpoint()
     part = F.spark_partition_id()
     counts = {r["p"]: r["n"] for r in ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return ordered
     before, offsets = 0, {}
     for p in sorted(counts):
         offsets[p] = before
@@ -240,16 +231,13 @@ def _cut_sorted(claimed: DataFrame, n: int) -> DataFrame:
 
 
 def stamp_retries(stage: DataFrame, sent: DataFrame, as_of: str | datetime,
-                  settings: Settings = DEFAULT_SETTINGS, broadcast_ids: bool = False) -> DataFrame:
+                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Set ``retry_ts = as_of`` on every due row whose id was sent.
 
     Any origin, status, kind or tax number: the stamp goes by id.  Row count,
-    columns and repeats are unchanged.  ``broadcast_ids`` is for a sent set of
-    known small size (a capped run).
+    columns and repeats are unchanged.
     """
     ids = sent.select("entity_id").distinct().withColumn("_sent", F.lit(True))
-    if broadcast_ids:
-        ids = F.broadcast(ids)
     hit = F.coalesce(F.col("_sent"), F.lit(False)) & is_retry_due(as_of, settings)
     stamped = stage.join(ids, "entity_id", "left")
     return stamped.select(
@@ -279,21 +267,17 @@ def _due_at(stamp: Column, run_ts: Column, settings: Settings) -> Column:
     return stamp.isNull() | (F.to_date(stamp) == F.date_sub(F.to_date(run_ts), 1))
 
 
-def apply_stamps(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                 broadcast_stamps: bool = False) -> DataFrame:
+def apply_stamps(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The stage as it stands after a series of sweeps, given their ``stamp_events``.
 
     Equal to calling ``stamp_retries`` once per sweep in ``seq`` order, but
     the stage is read once and never rewritten: each id's few stamps (at most
     one per sweep) are gathered into a sorted array, joined to its rows and
     folded over ``retry_ts`` with the due rule, all in JVM expressions.
-    ``broadcast_stamps`` is for a stamp set of known small size (capped runs).
     """
     by_id = stamps.groupBy("entity_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "stamp_ts"))).alias("_stamps")
     )
-    if broadcast_stamps:
-        by_id = F.broadcast(by_id)
     folded = F.aggregate(
         "_stamps",
         F.col("retry_ts"),
@@ -306,9 +290,7 @@ def apply_stamps(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAU
 
 
 def stamped_rows(stage: DataFrame, sent: DataFrame, as_of: str | datetime,
-                 settings: Settings = DEFAULT_SETTINGS, broadcast_ids: bool = False) -> DataFrame:
+                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The stage rows that ``stamp_retries`` changes."""
     ids = sent.select("entity_id").distinct()
-    if broadcast_ids:
-        ids = F.broadcast(ids)
     return stage.join(ids, "entity_id", "left_semi").filter(is_retry_due(as_of, settings))

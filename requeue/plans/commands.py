@@ -4,9 +4,8 @@ A command selects its job by option (0 publish, 1 route, 2 rescreen) and by
 whether it names a ticket; a ticket wins over the single record the command
 also names.  Every command is handled on its own, so one Spark job serves any
 number of them and splitting commands across runs gives the same union.
-Commands are a small driving table; ``small_commands=True`` (decided by
-``run_commands`` from a count) broadcasts them into the joins with the
-worklist and stages, which also keeps a bulk ticket from landing in one task.
+Spark broadcasts the commands into the joins where they are small, and splits
+a bulk ticket's partition where they are not.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from requeue import schemas
 from requeue.functions.text import blank, present
-from requeue.operators.joins import BROADCAST_ROWS
 from requeue.operators.rescreen import (
     key_commands,
     requests_for_targets,
@@ -39,22 +37,17 @@ from requeue.sources.outbox import (
 from requeue.sources.tables import Tables
 
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def _known_type(settings: Settings):
     return F.col("entity_type").isin(*settings.message_types)
 
 
-def publish_by_ticket(commands: DataFrame, worklist: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                      small_commands: bool = False) -> DataFrame:
+def publish_by_ticket(commands: DataFrame, worklist: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One message per worklist row of the command's ticket, labelled with the command's type."""
     cmds = ticket_commands(commands, PUBLISH).filter(_known_type(settings)).select(
         "command_id", "entity_type", "ticket"
     )
     rows = worklist.filter(present("ticket")).select("ticket", "origin", "entity_id")
-    return _maybe_broadcast(cmds, small_commands).join(rows, "ticket").select(
+    return cmds.join(rows, "ticket").select(
         "command_id", "entity_type", "origin", "entity_id"
     )
 
@@ -66,8 +59,7 @@ def publish_by_key(commands: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     )
 
 
-def route_contracts_by_ticket(commands: DataFrame, worklist: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                              small_commands: bool = False) -> DataFrame:
+def route_contracts_by_ticket(commands: DataFrame, worklist: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each worklist row of the ticket goes to the handler of its own origin; others are skipped."""
     cmds = ticket_commands(commands, ROUTE).select("command_id", "ticket")
     rows = (
@@ -76,7 +68,7 @@ def route_contracts_by_ticket(commands: DataFrame, worklist: DataFrame, settings
         .filter(F.col("handler").isNotNull())
         .select("ticket", "handler", "origin", "entity_id")
     )
-    return _maybe_broadcast(cmds, small_commands).join(rows, "ticket").select(
+    return cmds.join(rows, "ticket").select(
         "command_id", "handler", "origin", "entity_id"
     )
 
@@ -88,10 +80,9 @@ def route_contracts_by_key(commands: DataFrame, settings: Settings = DEFAULT_SET
 
 
 def rescreen_by_ticket(commands: DataFrame, worklist: DataFrame, customers: DataFrame,
-                       establishments: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                       small_commands: bool = False) -> DataFrame:
+                       establishments: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Requests for the pending records whose ids the command's ticket lists."""
-    cmds = _maybe_broadcast(ticket_commands(commands, RESCREEN), small_commands)
+    cmds = ticket_commands(commands, RESCREEN)
     ids = ticket_ids(cmds, worklist)
     return requests_for_targets(
         customers.join(ids, "entity_id"), establishments.join(ids, "entity_id"), settings
@@ -99,11 +90,9 @@ def rescreen_by_ticket(commands: DataFrame, worklist: DataFrame, customers: Data
 
 
 def rescreen_by_key(commands: DataFrame, customers: DataFrame, establishments: DataFrame,
-                    settings: Settings = DEFAULT_SETTINGS, small_commands: bool = False) -> DataFrame:
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Requests for the pending records with the command's origin and id, in both stages."""
-    keys = _maybe_broadcast(
-        key_commands(commands, RESCREEN).select("command_id", "origin", "entity_id"), small_commands
-    )
+    keys = key_commands(commands, RESCREEN).select("command_id", "origin", "entity_id")
     return requests_for_targets(
         customers.join(keys, ["origin", "entity_id"]), establishments.join(keys, ["origin", "entity_id"]), settings
     )
@@ -142,23 +131,23 @@ def _as_actions(df: DataFrame, outbox: str) -> DataFrame:
     return df.select(*cols)
 
 
-def messages(tables: Tables, settings: Settings = DEFAULT_SETTINGS, small_commands: bool = False) -> DataFrame:
-    return publish_by_ticket(tables.commands, tables.worklist, settings, small_commands).unionByName(
+def messages(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return publish_by_ticket(tables.commands, tables.worklist, settings).unionByName(
         publish_by_key(tables.commands, settings)
     )
 
 
-def contracts(tables: Tables, settings: Settings = DEFAULT_SETTINGS, small_commands: bool = False) -> DataFrame:
-    return route_contracts_by_ticket(tables.commands, tables.worklist, settings, small_commands).unionByName(
+def contracts(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return route_contracts_by_ticket(tables.commands, tables.worklist, settings).unionByName(
         route_contracts_by_key(tables.commands, settings)
     )
 
 
-def requests(tables: Tables, settings: Settings = DEFAULT_SETTINGS, small_commands: bool = False) -> DataFrame:
+def requests(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     by_ticket = rescreen_by_ticket(
-        tables.commands, tables.worklist, tables.customers, tables.establishments, settings, small_commands
+        tables.commands, tables.worklist, tables.customers, tables.establishments, settings
     )
-    by_key = rescreen_by_key(tables.commands, tables.customers, tables.establishments, settings, small_commands)
+    by_key = rescreen_by_key(tables.commands, tables.customers, tables.establishments, settings)
     return by_ticket.unionByName(by_key)
 
 
@@ -173,9 +162,8 @@ def actions(msgs: DataFrame, ctrs: DataFrame, reqs: DataFrame) -> DataFrame:
 
 def run_commands(tables: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every command through the job it selects, as one action table (nothing written)."""
-    small = tables.commands.count() <= BROADCAST_ROWS
     return actions(
-        messages(tables, settings, small), contracts(tables, settings, small), requests(tables, settings, small)
+        messages(tables, settings), contracts(tables, settings), requests(tables, settings)
     )
 
 
@@ -187,11 +175,10 @@ def execute_commands(tables: Tables, store: RunStore, run_id: str,
     as read back from the outboxes.
     """
     spark = tables.commands.sparkSession
-    small = tables.commands.count() <= BROADCAST_ROWS
     paths = (
-        write_messages(messages(tables, settings, small), store, run_id),
-        write_contracts(contracts(tables, settings, small), store, run_id),
-        write_requests(requests(tables, settings, small), store, run_id),
+        write_messages(messages(tables, settings), store, run_id),
+        write_contracts(contracts(tables, settings), store, run_id),
+        write_requests(requests(tables, settings), store, run_id),
     )
     write_rejects(rejected_commands(tables.commands, tables.worklist, settings), store, run_id)
     return actions(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,8 @@ from requeue.operators.predicates import in_window, is_pending, is_stale_stamp,
 from requeue.operators.sweep import open_requests
 from requeue.settings import COMPANY_KIND, COMPANY_TAX_TYPE, DEFAULT_SETTINGS, PERSON_KIND, PERSON_TAX_TYPE, Settings
 
-# Below this estimate the figure is recounted exactly.  The sketch's relative
-# error is about 1%, so any true count under 1,000 estimates far below this.
-EXACT_BELOW = 2_000
-SKETCH_RSD = 0.01
+# Distinct values up to 2 to this power are counted exactly; beyond, the error is about 1%.
+SKETCH_BITS = 14
 
 
 def approx_open_parties(log: DataFrame, as_of: str | datetime,
@@ -23,39 +22,16 @@ def approx_open_parties(log: DataFrame, as_of: str | datetime,
                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct tax numbers with an open request, per type, for monitoring.
 
-    A HyperLogLog sketch per type (one pass, tiny partial states) gives the
-    estimate; a type whose estimate is small is recounted exactly, which is
-    cheap precisely because it is small.  Types with no open request give 0.
+    One sketch per type, merged from small partial states; exact for small
+    counts.  Types with no open request give 0.
     """
-    spark = log.sparkSession
-    opens = None
-    for t in tax_types:
-        part = open_requests(log, as_of, t, settings).select(F.lit(t).alias("tax_type"), "tax_number")
-        opens = part if opens is None else opens.unionByName(part)
-    opens = opens.persist()
-    try:
-        estimates = {
-            r["tax_type"]: float(r["estimate"])
-            for r in opens.groupBy("tax_type")
-            .agg(F.approx_count_distinct("tax_number", SKETCH_RSD).alias("estimate"))
-            .collect()
-        }
-        small = [t for t in tax_types if estimates.get(t, 0.0) < EXACT_BELOW]
-        if small:
-            exact = (
-                opens.filter(F.col("tax_type").isin(*small))
-                .distinct()
-                .groupBy("tax_type")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .collect()
-            )
-            for t in small:
-                estimates[t] = 0.0
-            for r in exact:
-                estimates[r["tax_type"]] = float(r["n"])
-    finally:
-        opens.unpersist()
-    return spark.createDataFrame([(t, estimates.get(t, 0.0)) for t in tax_types], "tax_type STRING, estimate DOUBLE")
+    parts = [
+        open_requests(log, as_of, t, settings)
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("tax_number", SKETCH_BITS)).alias("estimate"))
+        .select(F.lit(t).alias("tax_type"), F.coalesce("estimate", F.lit(0)).cast("double").alias("estimate"))
+        for t in tax_types
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stranded_records(stage: DataFrame, as_of: str | datetime, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from requeue import schemas
 from requeue.functions.clock import parse_time
 from requeue.functions.payload import birth_date_for
-from requeue.operators.joins import BROADCAST_ROWS
 from requeue.operators.latest import latest_recent_requests
 from requeue.operators.sweep import (
     COMPANIES,
@@ -113,7 +112,6 @@ class StageLog:
     folder: str
     settings: Settings = DEFAULT_SETTINGS
     sweeps: int = 0
-    max_stamps: int | None = 0  # bound on stamp rows so far; None when unbounded
 
     def _event_path(self, seq: int) -> str:
         return f"{self.folder.rstrip('/')}/{seq:06d}"
@@ -124,15 +122,13 @@ class StageLog:
         spark = self.base.sparkSession
         paths = [self._event_path(seq) for seq in range(1, self.sweeps + 1)]
         stamps = spark.read.schema(schemas.STAMP).parquet(*paths)
-        small = self.max_stamps is not None and self.max_stamps <= BROADCAST_ROWS
-        return apply_stamps(self.base, stamps, self.settings, broadcast_stamps=small)
+        return apply_stamps(self.base, stamps, self.settings)
 
-    def record(self, sent: DataFrame, as_of: str | datetime, cap: int | None) -> "StageLog":
-        """Append the stamps of one sweep that sent ``sent`` (at most ``cap`` rows)."""
+    def record(self, sent: DataFrame, as_of: str | datetime) -> "StageLog":
+        """Append the stamps of one sweep that sent ``sent``."""
         seq = self.sweeps + 1
         write_table(stamp_events(sent, as_of, seq), self._event_path(seq), schemas.STAMP)
-        bound = None if cap is None or self.max_stamps is None else self.max_stamps + max(0, cap)
-        return replace(self, sweeps=seq, max_stamps=bound)
+        return replace(self, sweeps=seq)
 
     def compact(self, path: str) -> str:
         write_table(self.current(), path, schemas.STAGE)
@@ -207,12 +203,18 @@ def run_sweep(stage: StageLog, log: DataFrame, as_of: str | datetime, spec: Swee
     outbox = sent.select(F.lit(None).cast("bigint").alias("command_id"), F.lit(spec.name).alias("branch"), "*")
     write_requests(outbox, store, run_id, branch=spec.name)
 
-    small = cap is not None and max(0, cap) <= BROADCAST_ROWS
-    n_sent, n_stamped = _sent_and_stamped(sent, stamped_rows(before, sent, as_of, settings, broadcast_ids=small))
-    after = stage.record(sent, as_of, cap)
+    n_sent, n_stamped = _sent_and_stamped(sent, stamped_rows(before, sent, as_of, settings))
+    after = stage.record(sent, as_of)
     return SweepOutcome(_report_row(spec, as_of, gate, n_sent, n_stamped, None), sent_path, after)
 
 
+def committed(spark: SparkSession, store: RunStore, run_id: str, spec: SweepSpec) -> int:
+    """Rows that a sweep has committed under ``run_id`` so far."""
+    if not exists(spark, store.run_path(run_id, spec.name, "sent_committed")):
+        return 0
+    return _read_sent(spark, store.run_path(run_id, spec.name, "sent")).count()
+
+
 def cap_or_error(worklist: DataFrame) -> tuple[int | None, str | None]:
     try:
         return read_cap(worklist), None
@@ -245,8 +247,10 @@ def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], windows: dict[str,
                settings: Settings) -> tuple[dict[tuple[str, str], SweepOutcome | dict], StageLog]:
     """Run ``specs`` on one stage for each ``(as_of, run_id)`` in order.
 
-    ``windows`` holds each run's ``window_requests``.  A failing sweep is
-    reported and the chain goes on with the last good stage.
+    ``windows`` holds each run's ``window_requests``.  In a single run, a failing sweep is
+    reported, with the rows that it had committed, and the chain goes on with the last good
+    stage.  In a replay, later days depend on its stamps, so the failure ends the replay; a
+    rerun with the same run ids goes on from what was committed.
     """
     results: dict[tuple[str, str], SweepOutcome | dict] = {}
     for as_of, run_id in runs:
@@ -254,7 +258,10 @@ def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], windows: dict[str,
             try:
                 outcome = run_sweep(stage, windows[run_id], as_of, spec, cap, store, run_id, settings, cap_error)
             except Exception as err:  # reported; the other sweeps still run
-                results[(run_id, spec.name)] = _report_row(spec, as_of, None, 0, 0, f"{type(err).__name__}: {err}")
+                if len(runs) > 1:
+                    raise
+                sent = committed(stage.base.sparkSession, store, run_id, spec)
+                results[(run_id, spec.name)] = _report_row(spec, as_of, None, sent, 0, f"{type(err).__name__}: {err}")
                 continue
             results[(run_id, spec.name)] = outcome
             stage = outcome.stage
@@ -273,6 +280,8 @@ def _sweep_runs(customers: DataFrame, establishments: DataFrame, log: DataFrame,
                 settings: Settings) -> tuple[dict[str, DailyOutcome], dict[str, StageLog]]:
     """The three sweeps for each run in order; one report per run id."""
     cap, cap_error = cap_or_error(worklist)
+    if cap_error and len(runs) > 1:
+        raise CapError(cap_error)
     # The run times' windows are independent of each other and of the stamps.
     with ThreadPoolExecutor(max_workers=min(4, len(runs))) as pool:
         written = pool.map(lambda run: window_requests(log, run[0], store, run[1], settings), runs)

@@ -45,7 +45,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, schema: T.StructType, partition_by: str | None = None) -> None:
     """Replace the folder at ``path`` with ``df``, columns as in ``schema``."""
-    writer = _conform(df, schema).write.mode("overwrite")
+    writer = _conform(df, schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

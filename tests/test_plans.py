@@ -40,8 +40,7 @@ def test_update_and_stamp_filters_reach_the_stage_scan(tables, capsys):
 def test_decision_runs_in_the_jvm_without_windows(tables, capsys):
     claimed = S.first_claim(S.open_requests(tables.request_log, AS_OF, "CNPJ"),
                             S.due_customers(tables.customers, AS_OF, 2))
-    plan = _plan(S.cap_batch(claimed, 25), capsys)
-    assert "TakeOrderedAndProject" in plan
+    plan = _plan(claimed, capsys)
     assert not any(node in plan for node in PYTHON_NODES)
     assert "Window " not in plan and "Window\n" not in plan
 
@@ -56,6 +55,6 @@ def test_newest_rule_reads_only_the_columns_it_needs(tables, capsys):
 def test_bounded_stamp_sets_are_broadcast(spark, tables, capsys):
     sent = tables.customers.select("entity_id").limit(3)
     events = S.stamp_events(sent, AS_OF, 1)
-    plan = _plan(S.apply_stamps(tables.customers, events, broadcast_stamps=True), capsys)
+    plan = _plan(S.apply_stamps(tables.customers, events), capsys)
     assert "BroadcastHashJoin" in plan
     assert not any(node in plan for node in PYTHON_NODES)
