@@ -15,6 +15,7 @@ import os
 import re
 import tempfile
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,9 +34,9 @@ from requeue.llm.tables import table
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 LEXICON_WORDS = 50_000
 # Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 # Characters of text whose words are looked up together.
-LOOKUP_CHARACTERS = 8_000_000
+LOOKUP_CHARACTERS = 4_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -57,7 +58,7 @@ class Vocabulary:
         split = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
         self.split = regex.compile(split["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.merged: dict[str, list[int]] = {}
+        self.merged: dict[str, array] = {}
         names = spec["model"]["vocab"] | self.special
         self.tokens = [""] * (max(names.values()) + 1)
         for token, number in names.items():
@@ -80,7 +81,7 @@ class Vocabulary:
             plain = plain.lower() if "Σ" not in plain else "".join(map(str.lower, plain))
             for token in self.split.findall(plain):
                 if (merged := self.merged.get(token)) is None:
-                    merged = self.merged[token] = self.merge(token)
+                    merged = self.merged[token] = array("i", self.merge(token))
                 ids += merged
         return ids
 
@@ -217,16 +218,20 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends[lists.offsets.to_numpy()].astype(np.int32)), pa.array(ids[places]))
 
 
-_ENCODERS: dict[str, Encoder] = {}
+_FILES: dict[str, tuple[Vocabulary, np.ndarray]] = {}
 
 
 def task_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
-    """This worker's encoder for two files that Spark has sent to every executor."""
-    if lexicon_file not in _ENCODERS:
-        _ENCODERS.clear()
+    """An encoder for two files that Spark has sent to every executor.
+
+    A worker keeps the files open for its next tasks, but not the words that a task has met.
+    """
+    if lexicon_file not in _FILES:
+        _FILES.clear()
         lexicon = np.load(SparkFiles.get(lexicon_file), mmap_mode="r")
-        _ENCODERS[lexicon_file] = Encoder(Vocabulary(SparkFiles.get(vocabulary_file)), lexicon)
-    return _ENCODERS[lexicon_file]
+        _FILES[lexicon_file] = Vocabulary(SparkFiles.get(vocabulary_file)), lexicon
+    _FILES[lexicon_file][0].merged.clear()
+    return Encoder(*_FILES[lexicon_file])
 
 
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
