@@ -9,7 +9,9 @@ reader builds batches from sequences of equal length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,27 +43,29 @@ def pack(
     """
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
-    end = end_token.to_bytes(4, "little")
 
     @arrow_udf("array<struct<start:long,length:long,tokens:binary,doc_tokens:long>>")
     def pieces(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(*files)
         for batch in texts:
-            ends, starts, lengths, tokens, totals = [0], [], [], [], []
-            for part in encoder.encode(batch):
-                codes, cuts = part.values.to_numpy().astype("<u4").tobytes(), part.offsets.to_numpy().tolist()
-                for first, last in zip(cuts, cuts[1:], strict=False):
-                    ids, at = codes[4 * first : 4 * last] + end, 0
-                    for length in binary_lengths(len(ids) // 4, longest):
-                        starts.append(at)
-                        lengths.append(length)
-                        tokens.append(ids[4 * at : 4 * (at + length)])
-                        totals.append(len(ids) // 4)
-                        at += length
-                    ends.append(len(starts))
-            columns = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary()), pa.array(totals, pa.int64())]
-            cut = pa.StructArray.from_arrays(columns, names=["start", "length", "tokens", "doc_tokens"])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), cut)
+            coded = pa.concat_arrays(encoder.encode(batch))
+            after = coded.offsets.to_numpy()[1:]
+            # With the end tokens in place, the pieces follow each other in one buffer without a gap.
+            tokens = np.insert(coded.values.to_numpy(), after, end_token).astype("<i4")
+            totals = np.diff(after, prepend=0) + 1
+            cut = [binary_lengths(total, longest) for total in totals.tolist()]
+            counts = np.fromiter(map(len, cut), np.int64, len(cut))
+            lengths = np.fromiter(chain.from_iterable(cut), np.int64)
+            places = np.concatenate([[0], np.cumsum(lengths)])
+            firsts = np.repeat(np.cumsum(totals) - totals, counts)
+            buffers = [None, pa.py_buffer((places * 4).astype(np.int32)), pa.py_buffer(tokens)]
+            columns = {
+                "start": pa.array(places[:-1] - firsts), "length": pa.array(lengths),
+                "tokens": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                "doc_tokens": pa.array(np.repeat(totals, counts).astype(np.int64)),
+            }
+            rows = pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), rows)
 
     cut = docs.select("doc_id", F.explode(pieces("text")).alias("piece"))
     return cut.select(

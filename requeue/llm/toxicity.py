@@ -44,7 +44,7 @@ LEAST_RATIO = 20
 NEAR_WORDS = 5
 THRESHOLD = 0.3
 PLAIN, INSULT, DISGUISED, PERSON = range(4)
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 
 def bare(word: str) -> str:
