@@ -34,7 +34,7 @@ from requeue.llm.tables import table
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 LEXICON_WORDS = 50_000
 # Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 # Characters of text whose words are looked up together.
 LOOKUP_CHARACTERS = 6_000_000
 
