@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requeue.llm.tables import keep, table
@@ -65,14 +65,6 @@ def _windows(address: Column) -> Column:
     return F.when(F.char_length(address) > 0, windows).otherwise(F.array().cast("array<string>"))
 
 
-def _stretches(window: Column) -> Column:
-    """The last character of a window with each stretch before it, shortest first."""
-    return F.array(*(
-        F.struct(F.lit(n).alias("n"), F.substr(window, F.lit(ORDER + 1 - n), F.lit(n)).alias("before"), F.right(window, F.lit(1)).alias("next"))
-        for n in range(ORDER + 1)
-    ))
-
-
 def window_ratios(addresses: DataFrame) -> DataFrame:
     """window, ratio: log of accepted over rejected chance for every window of ``addresses`` (address, verdict).
 
@@ -82,21 +74,27 @@ def window_ratios(addresses: DataFrame) -> DataFrame:
     counted = keep(windows.groupBy("window").agg(
         F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block")
     ))
-    parts = counted.select("window", "allow", "block", F.explode(_stretches(F.col("window"))).alias("part")).select("*", "part.*")
-    sums = lambda suffix: [F.sum(c).alias(c + suffix) for c in ("allow", "block")]
-    pairs = parts.groupBy("n", "before", "next").agg(*sums("_pair")).where("allow_pair + block_pair > 0")
-    totals = pairs.groupBy("n", "before").agg(F.sum("allow_pair").alias("allow_all"), F.sum("block_pair").alias("block_all"))
-    seen = parts.select("window", "n", "before", "next").join(totals, ["n", "before"]).join(pairs, ["n", "before", "next"], "left")
-    names = [f"{c}_{kind}" for c in ("allow", "block") for kind in ("pair", "all")]
-    orders = seen.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("n", *(F.coalesce(c, F.lit(0)).alias(c) for c in names)))).alias("orders"))
-
-    def chance(kind: str) -> Column:
-        def longer(shorter: Column, order: Column) -> Column:
-            return (order[f"{kind}_pair"] + PRIOR * shorter) / (order[f"{kind}_all"] + PRIOR)
-
-        return F.aggregate("orders", F.lit(1.0 / CHARACTERS), longer)
-
-    return orders.select("window", (F.log(chance("allow")) - F.log(chance("block"))).alias("ratio"))
+    # A stretch's counts are the sums over all that end in it, so each order comes from the next longer one.
+    counts = [counted.withColumnRenamed("window", "stretch")]
+    for _ in range(ORDER):
+        ending = F.expr("substring(stretch, 2)").alias("stretch")
+        counts.insert(0, counts[0].groupBy(ending).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
+    # At most one row per character shares what stands before it, or the shorter stretch.
+    before = Window.partitionBy(F.expr("left(stretch, length(stretch) - 1)"))
+
+    def smoothed(kind: str, shorter: Column) -> Column:
+        return ((F.col(kind) + PRIOR * shorter) / (F.col(f"{kind}_all") + PRIOR)).alias(f"{kind}_chance")
+
+    chances = None
+    for order in counts:
+        order = order.select("*", *(F.sum(kind).over(before).alias(f"{kind}_all") for kind in ("allow", "block")))
+        if chances is None:
+            chances = order.select("stretch", *(smoothed(kind, F.lit(1.0 / CHARACTERS)) for kind in ("allow", "block")))
+            continue
+        shorter = chances.select(F.col("stretch").alias("ending"), F.col("allow_chance").alias("allow_short"), F.col("block_chance").alias("block_short"))
+        joined = order.join(shorter, F.expr("substring(stretch, 2)") == F.col("ending"))
+        chances = joined.select("stretch", *(smoothed(kind, F.col(f"{kind}_short")) for kind in ("allow", "block")))
+    return chances.select(F.col("stretch").alias("window"), (F.log("allow_chance") - F.log("block_chance")).alias("ratio"))
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
