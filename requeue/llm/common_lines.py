@@ -32,12 +32,11 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", least_sites: int =
     """
     lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where("site is not null and btrim(text, ' \t\r') != ''").select("site", _key(F.col("text")).alias("line"))
-    # One row per task, line and site leaves before the shuffle; a line on one site needs no sketch.
-    pairs = lines.groupBy("line", "site").agg(F.count("*").alias("n"))
-    spread = lines.groupBy("line").agg(F.min("site").alias("first"), F.max("site").alias("last"), F.count("*").alias("n"))
-    shared = keep(spread.where(F.col("first") != F.col("last")).where(F.col("n") >= least_sites).select("line"))
-    sites = lines.join(shared, "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+    # One sketch per task and line leaves before the shuffle, so a line in most documents weighs no more than others.
+    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     sites = keep(sites.where(F.col("sites") >= least_sites * (1 - NEAR)))
+    # In the same way, one row per task, line and site.
+    pairs = lines.distinct()
     sure = F.col("sites") > least_sites * (1 + NEAR)
     exact = pairs.join(sites.where(~sure), "line").groupBy("line").agg(F.count("*").alias("sites"))
     return sites.where(sure).select("line").union(exact.where(F.col("sites") >= least_sites).select("line"))
