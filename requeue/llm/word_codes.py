@@ -76,10 +76,14 @@ class Vocabulary:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Lower case letter by letter: a capital sigma has one lower form wherever it stands.
-            plain = unicodedata.normalize("NFC", part)
-            plain = plain.lower() if "Σ" not in plain else "".join(map(str.lower, plain))
-            for token in self.split.findall(plain):
+            if part.isascii():
+                plain = part.lower()
+            else:
+                # Lower case letter by letter: a capital sigma has one lower form wherever it stands.
+                plain = unicodedata.normalize("NFC", part)
+                plain = plain.lower() if "Σ" not in plain else "".join(map(str.lower, plain))
+            # Letters alone are never split.
+            for token in [plain] if plain.isascii() and plain.isalpha() else self.split.findall(plain):
                 if (merged := self.merged.get(token)) is None:
                     merged = self.merged[token] = array("i", self.merge(token))
                 ids += merged
@@ -98,6 +102,7 @@ class Transducer:
         parts = np.split(flat[5:], np.cumsum(sizes)[:-1])
         self.keys, self.targets, self.numbers, self.final, self.lists = parts
         self.words = int(self.lists[0])
+        self.ends, self.ids = self.lists[1 : 2 + self.words], memoryview(self.lists[2 + self.words :]).cast("B")
 
     @staticmethod
     def compile(entries: dict[bytes, list[int]]) -> np.ndarray:
@@ -165,9 +170,12 @@ class Transducer:
         place[(place >= 0) & (self.final[state] == 0)] = -1
         return place
 
-    def ids(self, place: int) -> np.ndarray:
-        at = self.lists[1 + place : 3 + place]
-        return self.lists[2 + self.words :][at[0] : at[1]]
+    def codes(self, places: np.ndarray) -> list[bytes]:
+        """The ids behind each place as 32-bit numbers; nothing for a place of -1."""
+        known = places >= 0
+        starts = np.where(known, self.ends[places], 0) * 4
+        ends = np.where(known, self.ends[np.minimum(places + 1, self.words)], 0) * 4
+        return [bytes(self.ids[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def word_lists(texts: pa.Array) -> pa.ListArray:
@@ -190,10 +198,10 @@ class Encoder:
             self.known.clear()
             self.vocabulary.merged.clear()
         new = [word for word in words if word not in self.known]
-        places = self.lexicon.find([word.encode() for word in new]).tolist()
-        for word, place in zip(new, places, strict=True):
-            ids = self.lexicon.ids(place) if place >= 0 else np.array(self.vocabulary.encode_word(word), np.int32)
-            self.known[word] = ids.tobytes()
+        codes = self.lexicon.codes(self.lexicon.find([word.encode() for word in new]))
+        encode_word = self.vocabulary.encode_word
+        for word, ids in zip(new, codes, strict=True):
+            self.known[word] = ids or array("i", encode_word(word)).tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of all texts in turn, some thousand texts at a time; none for a null or empty one."""

@@ -33,7 +33,8 @@ def test_transducer_finds_exactly_its_words():
     words = {w.encode(): [i, i + 1] for i, w in enumerate(["tap", "taps", "top", "tops", "stop", "ä"])}
     lexicon = word_codes.Transducer(word_codes.Transducer.compile(words))
     places = lexicon.find([*words, b"", b"ta", b"tapss", b"x"])
-    assert [lexicon.ids(p).tolist() for p in places[: len(words)]] == list(words.values())
+    codes = lexicon.codes(places[: len(words)])
+    assert [np.frombuffer(code, np.int32).tolist() for code in codes] == list(words.values())
     assert (places[len(words) :] == -1).all()
     assert len(lexicon.final) < sum(map(len, words))  # prefixes and suffixes are shared
 
