@@ -10,6 +10,7 @@ merges, so the lexicon changes the speed and never the ids.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -17,6 +18,7 @@ import tempfile
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -307,14 +309,35 @@ def decode(ids: Column, files: tuple[str, str]) -> Column:
     return text(ids)
 
 
+def digests(text: Column, files: tuple[str, str]) -> Column:
+    """struct(n_tokens, ids_sha256, decoded_sha256) of a text column.
+
+    The hashes are those of the decimal ids, joined by a space, and of the text decoded from
+    them.  One worker encodes, decodes and hashes some thousand texts at a time, so the ids
+    never leave it.
+    """
+
+    @arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = task_encoder(*files)
+        tokens = encoder.vocabulary.tokens
+        numbers = [str(number) for number in range(len(tokens))]
+        joined_hash = lambda names, ids: hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest()
+        for batch in batches:
+            for coded in encoder.encode(batch):
+                ids, ends = coded.values.to_numpy(), coded.offsets.to_numpy().tolist()
+                rows = []
+                for start, end in pairwise(ends):
+                    row = ids[start:end].tolist()
+                    rows.append((end - start, joined_hash(numbers, row), joined_hash(tokens, row)))
+                columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+                yield pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     files = send_vocabulary(spark, default_vocabulary(), frequent_words(docs.select("text")))
-    coded = docs.select("doc_id", encode("text", files).alias("ids")).select("doc_id", "ids", decode("ids", files).alias("decoded"))
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", digests(F.col("text"), files).alias("digest")).select("doc_id", "digest.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -27,6 +28,11 @@ def test_ids_match_the_tokenizer_library(spark, documents):
     for row in rows.collect():
         ids = library.encode(ODD_TEXTS[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids and row.text == library.decode(ids, skip_special_tokens=False)
+    hashed = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in docs.select("doc_id", word_codes.digests(F.col("text"), files).alias("d")).select("doc_id", "d.*").collect():
+        ids = library.encode(ODD_TEXTS[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert row[1:] == (len(ids), hashed(" ".join(map(str, ids))), hashed(decoded))
 
 
 def test_transducer_finds_exactly_its_words():
