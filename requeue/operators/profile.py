@@ -1,10 +1,9 @@
 """Input profile: how dirty each column is before a run.
 
 Per column: NULLs, empty strings (text columns only), exact distinct non-NULL
-values; per table: rows and fully repeated rows.  Each table is profiled in
-one aggregation pass (Spark expands the distinct counts and combines them on
-the map side) plus one grouped count for the repeated rows, so hot values cost
-one partial row per task.
+values; per table: rows and fully repeated rows.  Each table is read once, in
+one aggregation pass: Spark expands the distinct counts and combines them on
+the map side, so hot values cost one partial row per task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"_e{i}"))
         aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    distinct_rows = df.groupBy(*df.columns).agg(F.lit(1).alias("_one")).count()
+    aggs.append(F.count_distinct(F.struct(*df.columns)).alias("_distinct_rows"))
     wide = df.agg(*aggs)
     per_column = F.explode(
         F.array(
@@ -40,14 +39,14 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
             ]
         )
     ).alias("c")
-    return wide.select(F.col("_rows").cast("bigint").alias("rows"), per_column).select(
+    return wide.select(F.col("_rows").cast("bigint").alias("rows"), "_distinct_rows", per_column).select(
         F.lit(table_name).alias("table_name"),
         F.col("c.column_name").alias("column_name"),
         "rows",
         F.col("c.nulls").alias("nulls"),
         F.col("c.empties").alias("empties"),
         F.col("c.distinct_values").alias("distinct_values"),
-        (F.col("rows") - F.lit(distinct_rows)).cast("bigint").alias("repeated_rows"),
+        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
 
 

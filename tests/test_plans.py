@@ -9,6 +9,7 @@ import pytest
 
 from requeue.operators import latest as L
 from requeue.operators import sweep as S
+from requeue.operators.profile import profile_table
 from requeue.sources import tables as T
 
 AS_OF = "2025-06-18 09:30:00"
@@ -37,6 +38,11 @@ def test_update_and_stamp_filters_reach_the_stage_scan(tables, capsys):
     assert "IsNull(retry_ts)" in plan
 
 
+def test_profile_reads_a_table_once(tables, capsys):
+    plan = _plan(profile_table(tables.worklist, "worklist"), capsys)
+    assert plan.count("Scan parquet") == 2  # once in the tree, once in the details
+
+
 def test_decision_runs_in_the_jvm_without_windows(tables, capsys):
     claimed = S.first_claim(S.open_requests(tables.request_log, AS_OF, "CNPJ"),
                             S.due_customers(tables.customers, AS_OF, 2))
