@@ -2,8 +2,9 @@
 
 A sketch per line counts its distinct sites; sketches merge, so a line that a third of all
 pages hold costs no more than any other.  Lines whose estimate is near the threshold are
-counted exactly.  A document loses its boilerplate lines unless they are most of it: then it
-is a copy as a whole, and removal of duplicate documents decides about it.
+counted exactly.  A document loses its boilerplate lines, however many, if text of its own
+remains.  One made up of nothing else is a copy as a whole, and removal of duplicate documents
+decides about it.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ LEAST_SITES = 8
 SKETCH_BITS = 10
 # Estimates within this share of the threshold are counted again exactly; the sketch's error is a third of it.
 NEAR = 0.1
-LARGEST_SHARE = 0.5
 
 
-def _key(line: Column) -> Column:
+def _bare(line: Column) -> Column:
     """Lines are compared without the white space around them."""
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
+    return F.btrim(line, F.lit(" \t\r"))
+
+
+def _key(line: Column) -> Column:
+    return F.xxhash64(_bare(line))
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
@@ -55,9 +59,8 @@ def without_boilerplate(docs: DataFrame, site: str = "source", least_sites: int
     parts = F.split("row.text", "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains("common", _key(x)))
     text = F.array_join(kept, "\n")
-    mostly = F.length(text) < (1 - LARGEST_SHARE) * F.length("row.text")
     joined = rows.join(found, F.col("text_key") == F.col("key"), "left")
-    whole = F.col("common").isNull() | mostly
+    whole = F.col("common").isNull() | ~F.exists(kept, lambda x: _bare(x) != "")
     return joined.select(
         "row", F.when(whole, F.col("row.text")).otherwise(text).alias("text"),
         F.when(whole, 0).otherwise(F.size(parts) - F.size(kept)).alias("removed"),

@@ -99,6 +99,14 @@ def test_common_lines_go_and_copies_stay(documents):
     assert common_lines.without_common_lines(docs.limit(0)).count() == 0
 
 
+def test_short_texts_lose_long_common_lines(documents):
+    licence = "\n".join(f"line {i} of a licence that every site repeats" for i in range(5))
+    docs = documents(*((i, f"own {i}\n\n{licence}", f"s{i}") for i in range(9)), (20, f" \n{licence}\n", "s1"))
+    rows = {row.row.doc_id: row for row in common_lines.without_boilerplate(docs).collect()}
+    assert all((rows[i].text, rows[i].removed) == (f"own {i}\n", 5) for i in range(9))
+    assert (rows[20].text, rows[20].removed) == (f" \n{licence}\n", 0)
+
+
 def test_near_copies_match_brute_force(documents):
     words = [f"w{i}" for i in range(60)]
     edited = [" ".join(words[:i] + ["new"] + words[i + 1 :]) for i in (0, 59, 30)]
