@@ -28,7 +28,7 @@ FEW_FORMS = 10_000
 
 EMAIL = r"(?<![\w%+-])(?<![\w%+-]\.)[\w%+-]++(?:\.[\w%+-]++)*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 IBAN = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-DATE = r"(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"
+DATE = r"(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?:(?!\w)|(?=[Tt][0-9]{2}))"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])"
 CARD = r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)"
 PHONE = r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)|\+[0-9]{8,15}(?!\w)"
@@ -151,25 +151,80 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "ip": (ADDRESS, _ip), "card": (CARD, _card), "phone": (PHONE, _phone),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+_EACH = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
+# Kinds that show by more than digits.
+_MARKED = re.compile("|".join(f"(?P<{kind}>{KINDS[kind][0]})" for kind in ("email", "iban", "date", "ip")))
+_GROUP = re.compile(r"\W*\w+")
 # Every pattern needs one of these; most lines have none.
 _HINT = re.compile("[0-9@]")
 
 
-def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with its valid personal values replaced, and the kinds of those in order."""
-    kinds: list[str] = []
+def _ends(kind: str, text: str) -> list[int]:
+    """Lengths to try for a value of this kind that begins the text, as more digits may follow it.
+
+    The longest comes first, but 16 digits before that for cards, as most have them.  Phone
+    numbers have no check digit, so only a leading ``+`` or 0 tells one from the digits after it.
+    """
+    ends = [len(text)]
+    if kind in ("iban", "card") or kind == "phone" and text.lstrip("(")[0] in "+0":
+        ends += [gap.start() for gap in re.finditer("[ .-]", text)][::-1]
+    if kind == "card":
+        ends.sort(key=lambda end: len(re.sub(r"\D", "", text[:end])) != 16)
+    return ends
+
+
+def _alone(line: str, start: int, end: int, key: bytes) -> str:
+    """The digits from start to end, without a valid date, address or the like that begins among them."""
+    for gap in re.finditer("[ .-]", line[start:end]):
+        other = _MARKED.match(line, start + gap.end())
+        if other and KINDS[other.lastgroup][1](other[0], key):
+            return line[start : start + gap.start()]
+    return line[start:end]
 
-    def swap(match: re.Match) -> str:
-        fresh = KINDS[match.lastgroup][1](match[0], key)
+
+def _value(line: str, match: re.Match, inside: bool, key: bytes) -> tuple[int, str, str | None]:
+    """End, kind and pseudonym of the first valid value that begins where the match does.
+
+    Without one, the pseudonym is None and the end that of the likeliest value.  ``inside`` an
+    invalid value no phone number begins.
+    """
+    start, likeliest, kinds = match.start(), None, list(KINDS)
+    for kind in kinds[kinds.index(match.lastgroup) :]:
+        found = _EACH[kind].match(line, start)
+        if found is None or inside and kind == "phone":
+            continue
+        text = _alone(line, start, found.end(), key) if kind in ("card", "phone") else found[0]
+        for end in _ends(kind, text):
+            likeliest = likeliest or start + end
+            if _EACH[kind].fullmatch(line, start, start + end) and (fresh := KINDS[kind][1](text[:end], key)):
+                return start + end, kind, fresh
+    return likeliest or start, match.lastgroup, None
+
+
+def _replaced(line: str, key: bytes, kinds: list[str]) -> str:
+    """The line with its valid values replaced; their kinds are added to ``kinds``."""
+    parts, done, place, invalid = [], 0, 0, 0
+    while match := _ANY.search(line, place):
+        start = match.start()
+        end, kind, fresh = _value(line, match, start < invalid, key)
         if fresh is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return fresh
+            # A valid value may still begin at a later group of digits.
+            invalid = invalid if start < invalid else end
+            place = _GROUP.match(line, start).end()
+            continue
+        parts += [line[done:start], fresh]
+        kinds.append(kind)
+        done = place = end
+    return "".join(parts) + line[done:]
+
 
+def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
+    """The text with its valid personal values replaced, and the kinds of those in order."""
+    kinds: list[str] = []
     lines = text.split("\n")
     for i, line in enumerate(lines):
         if _HINT.search(line):
-            lines[i] = _ANY.sub(swap, line)
+            lines[i] = _replaced(line, key, kinds)
     return "\n".join(lines), kinds
 
 

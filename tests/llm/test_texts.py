@@ -70,6 +70,27 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymised("Nothing here.", key) == ("Nothing here.", [])
 
 
+# Made-up personal data beside other digits: text, kinds found, what stays and what goes.
+@pytest.mark.parametrize("text, kinds, stays, goes", [
+    ("4111 1111 1111 1111 12/27", ["card"], " 12/27", "4111 1111 1111 1111"),
+    ("4111 1111 1111 1111 123", ["card"], " 123", "4111 1111 1111 1111"),
+    ("3782 822463 10005 1234", ["card"], " 1234", "3782 822463 10005"),
+    ("no 12 4111-1111-1111-1111", ["card"], "no 12 ", "4111-1111-1111-1111"),
+    ("4111 1111 1111 1112 030 1234567", ["phone"], "4111 1111 1111 1112 ", "030 1234567"),
+    ("0049 30 12345678", ["phone"], "", "0049 30 12345678"),
+    ("0049 30 12345678 1234", ["phone"], " 1234", "0049 30 12345678"),
+    ("+1 (555) 555-4081 190.137.223.204", ["phone", "ip"], "+1 (", "190.137.223.204"),
+    ("030 1234567 2024-01-15", ["phone", "date"], " ", "2024-01-15"),
+    ("BE68 5390 0754 7034 EUR", ["iban"], " EUR", "5390 0754 7034"),
+    ("at 2024-01-15T10:30", ["date"], "T10:30", "2024-01-15"),
+    ("2024-01-15Tee", [], "2024-01-15Tee", "none"),
+    ("4111 1111 1111 1112 12/27", [], "4111 1111 1111 1112 12/27", "none"),
+])
+def test_values_beside_other_digits_get_pseudonyms(text, kinds, stays, goes):
+    fresh, found = pseudonyms.pseudonymised(text, b"made up for the test")
+    assert found == kinds and stays in fresh and goes not in fresh
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permuted(i, size, b"k", "test") for i in range(size)) == list(range(size))
