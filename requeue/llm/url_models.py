@@ -49,12 +49,16 @@ RULES = (
 )
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """Both are empty for a null url or one without ``://``."""
+def host_path_and_address(url: Column) -> tuple[Column, Column, Column]:
+    """The address is all after ``://``, with query and fragment.
+
+    All are empty for a null url or one without ``://``.
+    """
     at = F.coalesce(F.instr(url, "://"), F.lit(0))
     rest = F.when(at > 0, F.substr(url, at + 3)).otherwise("")
-    host = F.regexp_extract(rest, "^([^/?#]*)", 1)
-    return F.translate(host, CAPITALS, SMALL), F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
+    host = F.translate(F.regexp_extract(rest, "^([^/?#]*)", 1), CAPITALS, SMALL)
+    address = F.concat(host, F.substr(rest, F.char_length(host) + 1))
+    return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), address
 
 
 def _windows(address: Column) -> Column:
@@ -102,13 +106,13 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     The rule with the longest text wins.  The models' cut lies between the mean ratios of the
     two classes, nearer to the one that varies less.  Where a class has no address to learn
-    from, and for an address without host and path, the verdict is allow unless a rule fits.
+    from, and for an empty address, the verdict is allow unless a rule fits.
     """
-    host, path = host_and_path(F.col("row.url"))
-    rows = pages.select(F.struct("*").alias("row")).select("row", host.alias("host"), path.alias("path"))
+    host, path, address = host_path_and_address(F.col("row.url"))
+    rows = pages.select(F.struct("*").alias("row")).select("row", host.alias("host"), path.alias("path"), address.alias("address"))
     longest = sorted(rules, key=lambda rule: -len(rule.text))
     fitting = F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.struct(F.lit(r.text).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in longest))
-    rows = rows.withColumn("by_rule", fitting).withColumn("address", F.concat("host", "path"))
+    rows = rows.withColumn("by_rule", fitting)
     addresses = keep(rows.groupBy("address").agg(F.min("by_rule.verdict").alias("verdict")))
     ratios = window_ratios(addresses)
     uses = addresses.select("address", "verdict", F.explode(_windows(F.col("address"))).alias("window"))

@@ -71,3 +71,10 @@ def test_models_tell_unknown_pages_apart(spark):
     urls += ["http://news77.example.org/en/story5", "http://casino99.org/win7"]
     rows = url_models.judge(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule is null").collect()
     assert {row.host: row.verdict for row in rows} == {"news77.example.org": "allow", "casino99.org": "block"}
+
+
+def test_models_tell_queries_and_fragments_apart(spark):
+    urls = [f"http://a{i}.example.net/en/?story={i}" for i in range(40)] + [f"http://a{i}.net/en/#casino{i}" for i in range(40)]
+    urls += ["http://a7.org/en/?story=5", "http://a7.org/en/#casino5"]
+    rows = url_models.judge(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule is null").collect()
+    assert {row.row.url: (row.path, row.verdict) for row in rows} == {urls[-2]: ("/en/", "allow"), urls[-1]: ("/en/", "block")}
