@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from requeue.llm.tables import table
+from requeue.llm.tables import keep, table
 
 # White space as the tokenizer counts it: four separators that Python adds are ordinary characters.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
@@ -245,11 +245,9 @@ def task_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
 
 
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words that a batch of texts repeats."""
+    """Counts of the words in each batch of texts."""
     for batch in batches:
-        words = word_lists(pc.fill_null(batch.column(0), "")).values
-        counts = words.value_counts()
-        counts = counts.filter(pc.greater(counts.field("counts"), 2))
+        counts = word_lists(pc.fill_null(batch.column(0), "")).values.value_counts()
         yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
 
 
@@ -278,11 +276,11 @@ def send_vocabulary(
 def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of a frame's one text column, at most ``words`` of them.
 
-    Counts cover every text.  Words that a batch of some thousand texts holds once or twice
-    aren't sent on, as they can't be among the frequent ones.
+    Counts cover every word of every text, so they don't depend on how the texts are split.
     """
     counted = texts.mapInArrow(_frequent, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
+    # Sorted across tasks and stored first: otherwise each task would send the driver as many words as are wanted.
+    return [row.word for row in keep(counted.orderBy(F.desc("n"), "word")).take(words)]
 
 
 def encode(text: Column, files: tuple[str, str]) -> Column:

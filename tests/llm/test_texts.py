@@ -35,6 +35,12 @@ def test_ids_match_the_tokenizer_library(spark, documents):
         assert row[1:] == (len(ids), hashed(" ".join(map(str, ids))), hashed(decoded))
 
 
+def test_frequent_words_do_not_depend_on_the_split(documents):
+    texts = documents(*((i, f"often own{i}" + " twice" * (i < 2), "s") for i in range(8))).select("text")
+    for parts in (1, 8):
+        assert word_codes.frequent_words(texts.repartition(parts), 3) == ["often", "twice", "own0"]
+
+
 def test_transducer_finds_exactly_its_words():
     words = {w.encode(): [i, i + 1] for i, w in enumerate(["tap", "taps", "top", "tops", "stop", "ä"])}
     lexicon = word_codes.Transducer(word_codes.Transducer.compile(words))
