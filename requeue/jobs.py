@@ -347,8 +347,9 @@ def cap_batch(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as
 
 # ---------------------------------------------------------------- sweeps
 
-def _run_one_sweep(spark: SparkSession, tables_dir: str, spec: S.SweepSpec, capped: bool, as_of: str,
-                   output_root: str | None, run_id: str | None, settings: Settings = DEFAULT_SETTINGS):
+def _report_one_sweep(spark: SparkSession, tables_dir: str, spec: S.SweepSpec, capped: bool, as_of: str,
+                      output_root: str | None, run_id: str | None, settings: Settings = DEFAULT_SETTINGS):
+    """Run one sweep and write its report; a missing or repeated cap sends nothing and is in the report."""
     t = _tables(spark, tables_dir)
     cap, cap_error = SW.cap_or_error(t.worklist) if capped else (None, None)
     store = _store(spark, output_root)
@@ -356,9 +357,16 @@ def _run_one_sweep(spark: SparkSession, tables_dir: str, spec: S.SweepSpec, capp
     stage = SW.StageLog(_stage_of(t, spec), store.run_path(rid, "stamps", spec.stage), settings)
     outcome = SW.run_sweep(stage, t.request_log, as_of, spec, cap, store, rid, settings, cap_error)
     O.write_table(SW.report_frame(spark, [outcome.report]), store.run_path(rid, "report"), schemas.RUN_REPORT)
-    if cap_error:
-        raise T.CapError(cap_error)
-    outcome.stage.compact(store.run_path(rid, spec.stage))
+    if cap_error is None:
+        outcome.stage.compact(store.snapshot_path(rid, spec.stage))
+    return outcome, store, rid
+
+
+def _run_one_sweep(*args):
+    """As ``_report_one_sweep``, but a missing or repeated cap raises once it is reported."""
+    outcome, store, rid = _report_one_sweep(*args)
+    if outcome.report["error"]:
+        raise T.CapError(outcome.report["error"])
     return outcome, store, rid
 
 
@@ -433,13 +441,13 @@ def stamp_retries(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RU
                   output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The customer stage after the company sweep's stamps, as written in the new snapshot."""
     _, store, rid = _run_one_sweep(spark, tables_dir, S.COMPANIES, True, as_of, output_root, run_id)
-    return O.read_table(spark, store.run_path(rid, S.COMPANIES.stage), schemas.STAGE)
+    return O.read_table(spark, store.snapshot_path(rid, S.COMPANIES.stage), schemas.STAGE)
 
 
 def run_report(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of, sweep: str = "companies",
                output_root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """The report row of one capped sweep run."""
-    outcome, _, _ = _run_one_sweep(spark, tables_dir, S.SWEEPS_BY_NAME[sweep], True, as_of, output_root, run_id)
+    """The report row of one capped sweep run; without exactly one cap it carries the error."""
+    outcome, _, _ = _report_one_sweep(spark, tables_dir, S.SWEEPS_BY_NAME[sweep], True, as_of, output_root, run_id)
     return SW.report_frame(spark, [outcome.report])
 
 

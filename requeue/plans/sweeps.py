@@ -323,14 +323,14 @@ def daily_sweeps(customers: DataFrame, establishments: DataFrame, log: DataFrame
 
     Persons read the customer stage with the company sweep's stamps applied.
     With ``compact`` the stamped stages are written as new snapshots under
-    ``<run_id>/customers`` and ``<run_id>/establishments``.
+    ``<run_id>/stages``.
     """
     days, finals = _sweep_runs(
         customers, establishments, log, worklist, [(parse_time(as_of), run_id)], store, run_id, settings
     )
     if compact:
         for name, stage in finals.items():
-            stage.compact(store.run_path(run_id, name))
+            stage.compact(store.snapshot_path(run_id, name))
     return days[run_id]
 
 
@@ -345,9 +345,8 @@ def sweep_backfill(customers: DataFrame, establishments: DataFrame, log: DataFra
 
     Days depend on each other through the stamps, so each stage's sweeps run
     in order, but only stamp events are written between them; the stamped
-    stages are compacted once, under ``<run_id>/customers`` and
-    ``<run_id>/establishments``.  Each day's outputs live under
-    ``<run_id>-<day>``; the summary is read back from the written reports.
+    stages are compacted once, under ``<run_id>/stages``.  Each day's outputs
+    live under ``<run_id>-<day>``; the summary is read back from the written reports.
     """
     spark = customers.sparkSession
     runs = []
@@ -359,7 +358,7 @@ def sweep_backfill(customers: DataFrame, establishments: DataFrame, log: DataFra
         return spark.createDataFrame([], "run_day DATE, sweep STRING, sent BIGINT, stamped BIGINT")
     _, finals = _sweep_runs(customers, establishments, log, worklist, runs, store, run_id, settings)
     for name, stage in finals.items():
-        stage.compact(store.run_path(run_id, name))
+        stage.compact(store.snapshot_path(run_id, name))
     paths = [store.run_path(day_id, "report") for _, day_id in runs]
     merged = spark.read.schema(schemas.RUN_REPORT).parquet(*paths)
     return merged.select(F.to_date("as_of").alias("run_day"), "sweep", "sent", "stamped")

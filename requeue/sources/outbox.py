@@ -9,7 +9,9 @@ run's folder and never appends:
     <root>/outbox/contracts/run_id=<id>/handler=<handler>/
     <root>/outbox/requests/run_id=<id>/branch=<branch>/
     <root>/outbox/rejects/run_id=<id>/
-    <root>/runs/<id>/...          sent copies, stage snapshots, reports
+    <root>/runs/<id>/<sweep>/...      sent rows and their commit marker
+    <root>/runs/<id>/stages/<stage>/  stamped stage snapshots
+    <root>/runs/<id>/report/          one row per sweep
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ class RunStore:
     def run_path(self, run_id: str, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), "runs", run_id, *parts])
 
+    def snapshot_path(self, run_id: str, stage: str) -> str:
+        """Where a run leaves the stamped stage, apart from the folders named after sweeps."""
+        return self.run_path(run_id, "stages", stage)
+
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -52,5 +52,5 @@ def test_replay_matches_plain_rewrites(spark, request, tables, tmp_path):
     assert Counter(tuple(r) for r in got.collect()) == Counter(want_report)
     assert any(sent for _, _, sent, _ in want_report)
     for name, want in want_stages.items():
-        final = T.load_stage_snapshot(spark, f"{tmp_path}/runs/replay/{name}")
+        final = T.load_stage_snapshot(spark, f"{tmp_path}/runs/replay/stages/{name}")
         assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in want.collect())

@@ -9,6 +9,7 @@ from datetime import date, time
 import pytest
 
 from requeue import jobs, schemas
+from requeue.operators.sweep import SWEEPS
 from requeue.plans import sweeps as SW
 from requeue.sources import outbox as O
 from requeue.sources.tables import CapError
@@ -34,7 +35,7 @@ def test_single_sweep_leaves_snapshot_and_report(spark, smallest, tmp_path):
     store = O.RunStore(str(tmp_path))
     report = O.read_table(spark, store.run_path("one", "report"), schemas.RUN_REPORT).first()
     assert sent > 0 and report.sent == sent and report.error is None
-    stamped = O.read_table(spark, store.run_path("one", "customers"), schemas.STAGE)
+    stamped = O.read_table(spark, store.snapshot_path("one", "customers"), schemas.STAGE)
     assert stamped.count() == jobs.load_customer_stage(spark, smallest).count()
     # The next sweep of the day starts from the snapshot and finds nothing left to send twice.
     folder = tmp_path / "next"
@@ -48,14 +49,59 @@ def test_single_sweep_leaves_snapshot_and_report(spark, smallest, tmp_path):
     assert again.join(first, "entity_id").count() == 0
 
 
-def test_missing_cap_is_an_error_with_a_report(spark, smallest, tmp_path):
-    folder = tmp_path / "uncapped"
+def test_daily_run_keeps_each_sweeps_sent_rows_and_a_rerun_sends_nothing_more(spark, smallest, tmp_path):
+    store = O.RunStore(str(tmp_path))
+
+    def sent_rows():
+        return {
+            spec.name: Counter(O.read_table(spark, store.run_path("day", spec.name, "sent"), schemas.SENT).collect())
+            for spec in SWEEPS
+        }
+
+    first = {r.sweep: r for r in jobs.daily_sweeps(spark, smallest, output_root=str(tmp_path), run_id="day").collect()}
+    sent = sent_rows()
+    assert {name: rows.total() for name, rows in sent.items()} == {name: r.sent for name, r in first.items()}
+    assert all(rows.total() for rows in sent.values())
+    assert all(O.exists(spark, store.run_path("day", spec.name, "sent_committed")) for spec in SWEEPS)
+    again = jobs.daily_sweeps(spark, smallest, output_root=str(tmp_path), run_id="day")
+    assert {r.sweep: r for r in again.collect()} == first
+    assert sent_rows() == sent
+
+
+@pytest.mark.parametrize("job", [
+    jobs.sweep_establishments, jobs.sweep_establishments_uncapped, jobs.sweep_establishments_intended,
+])
+def test_establishment_sweeps_leave_sent_rows_and_a_snapshot(spark, smallest, tmp_path, job):
+    sent = job(spark, smallest, output_root=str(tmp_path), run_id="shops").count()
+    store = O.RunStore(str(tmp_path))
+    assert sent == O.read_table(spark, store.run_path("shops", "report"), schemas.RUN_REPORT).first().sent
+    stamped = O.read_table(spark, store.snapshot_path("shops", "establishments"), schemas.STAGE)
+    assert stamped.count() == jobs.load_establishment_stage(spark, smallest).count()
+
+
+def _with_caps(spark, smallest, folder, caps):
+    """The smallest tables, but with one worklist row for each of ``caps``."""
     folder.mkdir()
     name = schemas.TABLE_FILES["worklist"]
     for other in schemas.TABLE_FILES.values():
         if other != name:
             os.symlink(f"{smallest}/{other}.parquet", folder / f"{other}.parquet")
-    spark.read.parquet(f"{smallest}/{name}.parquet").where("batch_limit is null").write.parquet(f"{folder}/{name}.parquet")
+    worklist = spark.read.parquet(f"{smallest}/{name}.parquet").where("batch_limit is null")
+    extra = spark.createDataFrame([(1, "TEP", "SUP-1", cap) for cap in caps], schemas.WORKLIST)
+    worklist.unionByName(extra).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("caps", [[], [5, 7]])
+def test_report_of_a_run_without_exactly_one_cap_carries_the_error(spark, smallest, tmp_path, caps):
+    folder = _with_caps(spark, smallest, tmp_path / "tables", caps)
+    (row,) = jobs.run_report(spark, str(folder), output_root=str(tmp_path)).collect()
+    assert (row.gate_count, row.has_work, row.sent, row.stamped) == (None, None, 0, 0)
+    assert row.error
+
+
+def test_missing_cap_is_an_error_with_a_report(spark, smallest, tmp_path):
+    folder = _with_caps(spark, smallest, tmp_path / "uncapped", [])
     with pytest.raises(CapError):
         jobs.sweep_companies(spark, str(folder), output_root=str(tmp_path), run_id="bad")
     report = O.read_table(spark, O.RunStore(str(tmp_path)).run_path("bad", "report"), schemas.RUN_REPORT).first()
