@@ -7,6 +7,9 @@ either NULL or ``''``.  Loaders turn ``''`` into NULL; nothing else changes
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,3 +39,21 @@ def empty_to_null(df: DataFrame) -> DataFrame:
 def differs_from(column: str, value: str) -> Column:
     """``column != value`` with SQL semantics: NULL and blank never pass."""
     return present(column) & (F.col(column) != F.lit(value))
+
+
+def plain_upper(text: str) -> str:
+    """``text`` in upper case, without accents and without white space at its ends."""
+    letters = unicodedata.normalize("NFD", text.strip())
+    return unicodedata.normalize("NFC", "".join(c for c in letters if not unicodedata.category(c).startswith("M"))).upper()
+
+
+@F.arrow_udf(T.StringType())
+def plain_text(values: pa.Array) -> pa.Array:
+    """``plain_upper`` of each value, worked out once per distinct value; NULL stays NULL."""
+    coded = values.dictionary_encode()
+    plain = pa.array([plain_upper(text) for text in coded.dictionary.to_pylist()], pa.string())
+    return plain.take(coded.indices)
+
+
+def digits_only(column: str) -> Column:
+    return F.regexp_replace(column, "[^0-9]", "")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requeue import schemas
+from requeue.operators import history as H
 from requeue.operators import latest as L
 from requeue.operators import predicates as P
 from requeue.operators import rescreen as R
@@ -25,7 +26,10 @@ from requeue.operators import routing as RT
 from requeue.operators import sweep as S
 from requeue.operators.profile import input_profile as profile_tables
 from requeue.plans import commands as C
+from requeue.plans import backlog as B
 from requeue.plans import monitoring as M
+from requeue.plans import replay as RP
+from requeue.plans import reports as RR
 from requeue.plans import sweeps as SW
 from requeue.session import default_output_root, new_run_id
 from requeue.settings import COMPANY_KIND, COMPANY_TAX_TYPE, DEFAULT_SETTINGS, Settings
@@ -461,15 +465,44 @@ def daily_sweeps(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN
     return SW.read_daily_report(spark, store, rid)
 
 
+def _replay(spark: SparkSession, tables_dir: str, first_day: date, last_day: date, time_of_day: time,
+            output_root: str | None, run_id: str, settings: Settings = DEFAULT_SETTINGS) -> RP.Replay:
+    t = _tables(spark, tables_dir)
+    return RP.replay_sweeps(t.customers, t.establishments, t.request_log, T.read_cap(t.worklist), first_day, last_day,
+                            time_of_day, _store(spark, output_root), run_id, settings)
+
+
 def sweep_backfill(spark: SparkSession, tables_dir: str, first_day: date = STANDARD_RUN.backfill_first_day,
                    last_day: date = STANDARD_RUN.backfill_last_day,
                    time_of_day: time = STANDARD_RUN.run_time_of_day,
                    output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Replay the daily run over a range of days, each day on the previous day's stamps."""
-    t = _tables(spark, tables_dir)
-    return SW.sweep_backfill(
-        t.customers, t.establishments, t.request_log, t.worklist, first_day, last_day, time_of_day,
-        _store(spark, output_root), run_id or new_run_id("backfill"),
+    replay = _replay(spark, tables_dir, first_day, last_day, time_of_day, output_root, run_id or new_run_id("backfill"))
+    return replay.report().select(F.to_date("as_of").alias("run_day"), "sweep", "sent", "stamped")
+
+
+def stamp_history(spark: SparkSession, tables_dir: str, first_day: date = STANDARD_RUN.backfill_first_day,
+                  last_day: date = STANDARD_RUN.backfill_last_day,
+                  time_of_day: time = STANDARD_RUN.run_time_of_day,
+                  output_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Every record id that a replay of the daily run sent, day by day, to find those resent again and again."""
+    return RP.stamp_history(
+        _replay(spark, tables_dir, first_day, last_day, time_of_day, output_root, run_id or new_run_id("stamps"))
+    )
+
+
+def daily_sweeps_intended(spark: SparkSession, tables_dir: str, first_day: date = STANDARD_RUN.backfill_first_day,
+                          last_day: date = STANDARD_RUN.backfill_last_day,
+                          time_of_day: time = STANDARD_RUN.run_time_of_day,
+                          output_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """A replay with both sweep corrections on, beside the standard one for the same days."""
+    rid = run_id or new_run_id("intended")
+    days = (first_day, last_day, time_of_day, output_root)
+    standard = _replay(spark, tables_dir, *days, f"{rid}-standard").report()
+    intended = _replay(spark, tables_dir, *days, rid, Settings(retry_older_stamps=True, fix_establishment_survivor=True))
+    standard = standard.select("as_of", "sweep", F.col("sent").alias("standard_sent"), F.col("stamped").alias("standard_stamped"))
+    return intended.report().join(standard, ["as_of", "sweep"]).select(
+        F.to_date("as_of").alias("run_day"), "sweep", "gate_count", "sent", "stamped", "standard_sent", "standard_stamped"
     )
 
 
@@ -488,6 +521,45 @@ def stranded_records(spark: SparkSession, tables_dir: str, as_of: str = STANDARD
     return M.stranded_records(_tables(spark, tables_dir).customers, as_of)
 
 
+def backlog_age(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of) -> DataFrame:
+    """Open newest requests per type and request day, with the due records they reach."""
+    t = _tables(spark, tables_dir)
+    return B.backlog_age(t.customers, t.establishments, t.request_log, as_of)
+
+
+def due_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a sweep could resend each pending record."""
+    t = _tables(spark, tables_dir)
+    return B.due_periods(t.customers, t.establishments, t.request_log)
+
+
+def explain_pending(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of) -> DataFrame:
+    """Each pending record with the first rule that keeps today's sweep from resending its request, or ``sent``."""
+    t = _tables(spark, tables_dir)
+    return B.explain_pending(t.customers, t.establishments, t.request_log, as_of, T.read_cap(t.worklist))
+
+
+def attempts_to_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests in a row a party needs before an answer comes."""
+    return H.attempts_to_answer(_tables(spark, tables_dir).request_log)
+
+
+def command_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every support command does: rows per outbox, rejects, and listed ids that nobody has staged."""
+    return RR.command_report(_tables(spark, tables_dir))
+
+
+def cleanup_effect(spark: SparkSession, tables_dir: str, as_of: str = STANDARD_RUN.as_of) -> DataFrame:
+    """Records that the sweeps miss or resend only because case, spaces, accents or punctuation differ."""
+    t = _tables(spark, tables_dir)
+    return RR.cleanup_effect(t.customers, t.establishments, t.request_log, as_of)
+
+
+def audit_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log line of every request that a rescreen command makes."""
+    return RR.audit_text(_tables(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_paths(spark: SparkSession, output_root: str | None, prefix: str) -> SC.StreamPaths:

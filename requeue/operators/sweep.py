@@ -112,6 +112,11 @@ def _record_filters(as_of: str | datetime, kind: int, settings: Settings):
     )
 
 
+def due_survivors(stage: DataFrame, spec: SweepSpec, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows among which a sweep looks for due records."""
+    return surviving_establishments(stage, settings) if spec.establishment else surviving_customers(stage)
+
+
 def due_customers(stage: DataFrame, as_of: str | datetime, kind: int,
                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Customer records a sweep may resend today; the survivor rule comes first."""
@@ -182,7 +187,11 @@ def first_claim(requests: DataFrame, records: DataFrame) -> DataFrame:
     first = requests.groupBy("tax_number").agg(
         F.min(F.struct("request_ts", "request_id")).alias("f")
     ).select("tax_number", F.col("f.request_ts").alias("request_ts"), F.col("f.request_id").alias("request_id"))
-    offers = records.select("tax_number", "entity_id", "origin", "org_id").join(first, "tax_number")
+    return earliest_offers(records.select("tax_number", "entity_id", "origin", "org_id").join(first, "tax_number"))
+
+
+def earliest_offers(offers: DataFrame) -> DataFrame:
+    """Of ``offers``, record rows with the first request of their tax number, those of each id's earliest request."""
     winners = offers.groupBy("entity_id").agg(
         F.min(F.struct(*REQUEST_ORDER)).alias("w")
     ).select(
@@ -289,6 +298,26 @@ def apply_stamps(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAU
     )
 
 
+def stamp_effects(stage: DataFrame, stamps: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """(entity_id, seq, stamped_rows): how many rows of ``stage`` each of a series of stamps changed.
+
+    A row takes a stamp only if it is due by then, given the stamps that it took before.
+    """
+    by_id = stamps.groupBy("entity_id").agg(F.array_sort(F.collect_list(F.struct("seq", "stamp_ts"))).alias("_stamps"))
+    start = F.struct(F.col("retry_ts").alias("ts"), F.array().cast("array<int>").alias("taken"))
+    taken = F.aggregate(
+        "_stamps",
+        start,
+        lambda acc, s: F.when(
+            _due_at(acc["ts"], s["stamp_ts"], settings),
+            F.struct(s["stamp_ts"].alias("ts"), F.concat(acc["taken"], F.array(s["seq"])).alias("taken")),
+        ).otherwise(acc),
+        lambda acc: acc["taken"],
+    )
+    rows = stage.select("entity_id", "retry_ts").join(by_id, "entity_id").select("entity_id", F.explode(taken).alias("seq"))
+    return rows.groupBy("entity_id", "seq").agg(F.count(F.lit(1)).alias("stamped_rows"))
+
+
 def stamped_rows(stage: DataFrame, sent: DataFrame, as_of: str | datetime,
                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The stage rows that ``stamp_retries`` changes."""

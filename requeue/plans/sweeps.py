@@ -15,16 +15,15 @@
 
 ``daily_sweeps`` runs companies then persons on the customer stage (persons
 see the company stamps) and, beside them on a second driver thread, the
-establishment sweep on its own stage.  ``sweep_backfill`` replays the daily
-run over a range of days, each day seeing the stamps of the days before.
-Only single numbers (the cap, the gate count, row counts) reach the driver.
+establishment sweep on its own stage.  Only single numbers (the cap, the gate count, row counts) reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import date, datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from requeue.operators.sweep import (
     COMPANIES,
     ESTABLISHMENTS,
     PERSONS,
+    SWEEPS,
     SweepSpec,
     cap_batch,
     due_records,
@@ -117,12 +117,12 @@ class StageLog:
         return f"{self.folder.rstrip('/')}/{seq:06d}"
 
     def current(self) -> DataFrame:
-        if self.sweeps == 0:
-            return self.base
-        spark = self.base.sparkSession
+        return apply_stamps(self.base, self.stamps(), self.settings) if self.sweeps else self.base
+
+    def stamps(self) -> DataFrame:
+        """The stamps of all sweeps so far; there must be one."""
         paths = [self._event_path(seq) for seq in range(1, self.sweeps + 1)]
-        stamps = spark.read.schema(schemas.STAMP).parquet(*paths)
-        return apply_stamps(self.base, stamps, self.settings)
+        return self.base.sparkSession.read.schema(schemas.STAMP).parquet(*paths)
 
     def record(self, sent: DataFrame, as_of: str | datetime) -> "StageLog":
         """Append the stamps of one sweep that sent ``sent``."""
@@ -142,7 +142,7 @@ class SweepOutcome:
     stage: StageLog
 
 
-def _report_row(spec: SweepSpec, as_of, gate: int | None, sent: int, stamped: int, error: str | None) -> dict:
+def report_row(spec: SweepSpec, as_of, gate: int | None, sent: int, stamped: int, error: str | None) -> dict:
     return {
         "sweep": spec.name,
         "as_of": parse_time(as_of),
@@ -160,7 +160,7 @@ def report_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(data, schemas.RUN_REPORT)
 
 
-def _read_sent(spark: SparkSession, path: str) -> DataFrame:
+def read_sent(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.SENT)
 
 
@@ -173,6 +173,27 @@ def _sent_and_stamped(sent: DataFrame, stamped: DataFrame) -> tuple[int, int]:
     return counts["sent"], counts["stamped"]
 
 
+def commit_sweep(spark: SparkSession, decide: Callable[[], SweepDecision], spec: SweepSpec, store: RunStore,
+                 run_id: str) -> tuple[int, DataFrame]:
+    """The gate count and sent rows of a sweep, decided once per run id and read back from then on."""
+    sent_path = store.run_path(run_id, spec.name, "sent")
+    marker_path = store.run_path(run_id, spec.name, "sent_committed")
+    if exists(spark, marker_path):
+        gate = int(read_table(spark, marker_path, _MARKER).first()["gate_count"])
+    else:
+        decision = decide()
+        gate = decision.gate_count
+        write_table(decision.sent, sent_path, schemas.SENT)
+        write_table(spark.createDataFrame([(run_id, gate)], _MARKER), marker_path, _MARKER)
+    return gate, read_sent(spark, sent_path)
+
+
+def send_requests(sent: DataFrame, spec: SweepSpec, store: RunStore, run_id: str) -> None:
+    """Put the requests of a sweep into the outbox."""
+    outbox = sent.select(F.lit(None).cast("bigint").alias("command_id"), F.lit(spec.name).alias("branch"), "*")
+    write_requests(outbox, store, run_id, branch=spec.name)
+
+
 def run_sweep(stage: StageLog, log: DataFrame, as_of: str | datetime, spec: SweepSpec, cap: int | None,
               store: RunStore, run_id: str, settings: Settings = DEFAULT_SETTINGS,
               cap_error: str | None = None) -> SweepOutcome:
@@ -186,33 +207,20 @@ def run_sweep(stage: StageLog, log: DataFrame, as_of: str | datetime, spec: Swee
     """
     spark = stage.base.sparkSession
     if cap_error is not None:
-        return SweepOutcome(_report_row(spec, as_of, None, 0, 0, cap_error), None, stage)
-    sent_path = store.run_path(run_id, spec.name, "sent")
-    marker_path = store.run_path(run_id, spec.name, "sent_committed")
+        return SweepOutcome(report_row(spec, as_of, None, 0, 0, cap_error), None, stage)
     before = stage.current()
-
-    if exists(spark, marker_path):
-        gate = int(read_table(spark, marker_path, _MARKER).first()["gate_count"])
-    else:
-        decision = compute_sweep(before, log, as_of, spec, cap, settings)
-        gate = decision.gate_count
-        write_table(decision.sent, sent_path, schemas.SENT)
-        write_table(spark.createDataFrame([(run_id, gate)], _MARKER), marker_path, _MARKER)
-    sent = _read_sent(spark, sent_path)
-
-    outbox = sent.select(F.lit(None).cast("bigint").alias("command_id"), F.lit(spec.name).alias("branch"), "*")
-    write_requests(outbox, store, run_id, branch=spec.name)
-
+    gate, sent = commit_sweep(spark, lambda: compute_sweep(before, log, as_of, spec, cap, settings), spec, store, run_id)
+    send_requests(sent, spec, store, run_id)
     n_sent, n_stamped = _sent_and_stamped(sent, stamped_rows(before, sent, as_of, settings))
     after = stage.record(sent, as_of)
-    return SweepOutcome(_report_row(spec, as_of, gate, n_sent, n_stamped, None), sent_path, after)
+    return SweepOutcome(report_row(spec, as_of, gate, n_sent, n_stamped, None), store.run_path(run_id, spec.name, "sent"), after)
 
 
 def committed(spark: SparkSession, store: RunStore, run_id: str, spec: SweepSpec) -> int:
     """Rows that a sweep has committed under ``run_id`` so far."""
     if not exists(spark, store.run_path(run_id, spec.name, "sent_committed")):
         return 0
-    return _read_sent(spark, store.run_path(run_id, spec.name, "sent")).count()
+    return read_sent(spark, store.run_path(run_id, spec.name, "sent")).count()
 
 
 def cap_or_error(worklist: DataFrame) -> tuple[int | None, str | None]:
@@ -242,29 +250,23 @@ def window_requests(log: DataFrame, as_of: datetime, store: RunStore, run_id: st
     return read_table(log.sparkSession, path, schemas.REQUEST_LOG)
 
 
-def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], windows: dict[str, DataFrame],
-               runs: list[tuple[datetime, str]], cap: int | None, cap_error: str | None, store: RunStore,
-               settings: Settings) -> tuple[dict[tuple[str, str], SweepOutcome | dict], StageLog]:
-    """Run ``specs`` on one stage for each ``(as_of, run_id)`` in order.
+def _run_chain(stage: StageLog, specs: tuple[SweepSpec, ...], window: DataFrame, as_of: datetime, run_id: str,
+               cap: int | None, cap_error: str | None, store: RunStore,
+               settings: Settings) -> tuple[dict[str, SweepOutcome], StageLog]:
+    """Run ``specs`` on one stage in order, given the run's ``window_requests``.
 
-    ``windows`` holds each run's ``window_requests``.  In a single run, a failing sweep is
-    reported, with the rows that it had committed, and the chain goes on with the last good
-    stage.  In a replay, later days depend on its stamps, so the failure ends the replay; a
-    rerun with the same run ids goes on from what was committed.
+    A failing sweep is reported, with the rows that it had committed, and the chain goes on with
+    the last good stage.
     """
-    results: dict[tuple[str, str], SweepOutcome | dict] = {}
-    for as_of, run_id in runs:
-        for spec in specs:
-            try:
-                outcome = run_sweep(stage, windows[run_id], as_of, spec, cap, store, run_id, settings, cap_error)
-            except Exception as err:  # reported; the other sweeps still run
-                if len(runs) > 1:
-                    raise
-                sent = committed(stage.base.sparkSession, store, run_id, spec)
-                results[(run_id, spec.name)] = _report_row(spec, as_of, None, sent, 0, f"{type(err).__name__}: {err}")
-                continue
-            results[(run_id, spec.name)] = outcome
-            stage = outcome.stage
+    results = {}
+    for spec in specs:
+        try:
+            outcome = run_sweep(stage, window, as_of, spec, cap, store, run_id, settings, cap_error)
+        except Exception as err:  # reported; the other sweeps still run
+            sent = committed(stage.base.sparkSession, store, run_id, spec)
+            outcome = SweepOutcome(report_row(spec, as_of, None, sent, 0, f"{type(err).__name__}: {err}"), None, stage)
+        results[spec.name] = outcome
+        stage = outcome.stage
     return results, stage
 
 
@@ -275,47 +277,6 @@ class DailyOutcome:
     stages: dict[str, StageLog]
 
 
-def _sweep_runs(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
-                runs: list[tuple[datetime, str]], store: RunStore, stamps_id: str,
-                settings: Settings) -> tuple[dict[str, DailyOutcome], dict[str, StageLog]]:
-    """The three sweeps for each run in order; one report per run id."""
-    cap, cap_error = cap_or_error(worklist)
-    if cap_error and len(runs) > 1:
-        raise CapError(cap_error)
-    # The run times' windows are independent of each other and of the stamps.
-    with ThreadPoolExecutor(max_workers=min(4, len(runs))) as pool:
-        written = pool.map(lambda run: window_requests(log, run[0], store, run[1], settings), runs)
-        windows = {run_id: df for (_, run_id), df in zip(runs, written)}
-    bases = {"customers": customers, "establishments": establishments}
-    logs = {
-        name: StageLog(bases[name], store.run_path(stamps_id, "stamps", name), settings) for name in CHAINS
-    }
-    with ThreadPoolExecutor(max_workers=len(CHAINS)) as pool:
-        futures = {
-            name: pool.submit(_run_chain, logs[name], specs, windows, runs, cap, cap_error, store, settings)
-            for name, specs in CHAINS.items()
-        }
-        done = {name: f.result() for name, f in futures.items()}
-    results = {k: v for name in CHAINS for k, v in done[name][0].items()}
-    finals = {name: done[name][1] for name in CHAINS}
-
-    spark = customers.sparkSession
-    days: dict[str, DailyOutcome] = {}
-    for _, run_id in runs:
-        reports, paths = [], {}
-        for spec in (COMPANIES, PERSONS, ESTABLISHMENTS):
-            result = results[(run_id, spec.name)]
-            if isinstance(result, SweepOutcome):
-                reports.append(result.report)
-                paths[spec.name] = result.sent_path
-            else:
-                reports.append(result)
-                paths[spec.name] = None
-        write_table(report_frame(spark, reports), store.run_path(run_id, "report"), schemas.RUN_REPORT)
-        days[run_id] = DailyOutcome(reports, paths, finals)
-    return days, finals
-
-
 def daily_sweeps(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
                  as_of: str | datetime, store: RunStore, run_id: str,
                  settings: Settings = DEFAULT_SETTINGS, compact: bool = True) -> DailyOutcome:
@@ -325,45 +286,31 @@ def daily_sweeps(customers: DataFrame, establishments: DataFrame, log: DataFrame
     With ``compact`` the stamped stages are written as new snapshots under
     ``<run_id>/stages``.
     """
-    days, finals = _sweep_runs(
-        customers, establishments, log, worklist, [(parse_time(as_of), run_id)], store, run_id, settings
-    )
+    as_of = parse_time(as_of)
+    cap, cap_error = cap_or_error(worklist)
+    window = window_requests(log, as_of, store, run_id, settings)
+    bases = {"customers": customers, "establishments": establishments}
+    logs = {name: StageLog(base, store.run_path(run_id, "stamps", name), settings) for name, base in bases.items()}
+    with ThreadPoolExecutor(max_workers=len(CHAINS)) as pool:
+        futures = {
+            name: pool.submit(_run_chain, logs[name], specs, window, as_of, run_id, cap, cap_error, store, settings)
+            for name, specs in CHAINS.items()
+        }
+        done = {name: future.result() for name, future in futures.items()}
+    outcomes = {name: outcome for results, _ in done.values() for name, outcome in results.items()}
+    reports = [outcomes[spec.name].report for spec in SWEEPS]
+    write_table(report_frame(customers.sparkSession, reports), store.run_path(run_id, "report"), schemas.RUN_REPORT)
+    finals = {name: stage for name, (_, stage) in done.items()}
     if compact:
         for name, stage in finals.items():
             stage.compact(store.snapshot_path(run_id, name))
-    return days[run_id]
+    return DailyOutcome(reports, {name: outcome.sent_path for name, outcome in outcomes.items()}, finals)
 
 
 def read_daily_report(spark: SparkSession, store: RunStore, run_id: str) -> DataFrame:
     return read_table(spark, store.run_path(run_id, "report"), schemas.RUN_REPORT)
 
 
-def sweep_backfill(customers: DataFrame, establishments: DataFrame, log: DataFrame, worklist: DataFrame,
-                   first_day: date, last_day: date, time_of_day: time, store: RunStore, run_id: str,
-                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Replay the daily sweeps day by day; each day sees the stamps of the days before.
-
-    Days depend on each other through the stamps, so each stage's sweeps run
-    in order, but only stamp events are written between them; the stamped
-    stages are compacted once, under ``<run_id>/stages``.  Each day's outputs
-    live under ``<run_id>-<day>``; the summary is read back from the written reports.
-    """
-    spark = customers.sparkSession
-    runs = []
-    day = first_day
-    while day <= last_day:
-        runs.append((datetime.combine(day, time_of_day), f"{run_id}-{day.isoformat()}"))
-        day += timedelta(days=1)
-    if not runs:
-        return spark.createDataFrame([], "run_day DATE, sweep STRING, sent BIGINT, stamped BIGINT")
-    _, finals = _sweep_runs(customers, establishments, log, worklist, runs, store, run_id, settings)
-    for name, stage in finals.items():
-        stage.compact(store.snapshot_path(run_id, name))
-    paths = [store.run_path(day_id, "report") for _, day_id in runs]
-    merged = spark.read.schema(schemas.RUN_REPORT).parquet(*paths)
-    return merged.select(F.to_date("as_of").alias("run_day"), "sweep", "sent", "stamped")
-
-
 def resend_overlap(customers: DataFrame, establishments: DataFrame, log: DataFrame,
                    as_of: str | datetime, cap: int | None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Requests that both the company and the establishment sweep of one run resend."""

@@ -86,10 +86,23 @@ PAIR = columns(
     "origin STRING, org_id BIGINT"
 )
 
+# A record row that a sweep may count at its gate (``gate_requests`` set) or send (``request_id``
+# set), with the request it would get, up to and including ``last_day``.
+CANDIDATE = columns(
+    "sweep STRING, entity_id BIGINT, origin STRING, org_id BIGINT, tax_number STRING, retry_ts TIMESTAMP_NTZ, "
+    "request_id BIGINT, request_ts TIMESTAMP_NTZ, gate_requests BIGINT, last_day DATE"
+)
+
 # One row per record id a sweep sent: the stamp that sweep applies, and the
 # sweep's place in the series of sweeps run on the same stage.
 STAMP = columns("entity_id BIGINT, seq INT, stamp_ts TIMESTAMP_NTZ")
 
+# How many stage rows each stamp of a series changed.
+STAMP_EFFECT = columns("stage STRING, entity_id BIGINT, seq INT, stamped_rows BIGINT")
+
+# The unanswered newest requests of a tax number: their number and the first that may be resent.
+OFFER = columns("tax_type STRING, tax_number STRING, request_ts TIMESTAMP_NTZ, gate_requests BIGINT, request_id BIGINT")
+
 RUN_REPORT = columns(
     "sweep STRING, as_of TIMESTAMP_NTZ, gate_count BIGINT, has_work BOOLEAN, sent BIGINT, "
     "stamped BIGINT, error STRING"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Sizes for a local session; a cluster passes its own through spark-submit.
 LOCAL_CONF = {
@@ -50,6 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from the shared checkpoint folder.
+
+    A lost executor costs no recomputation of what led to them.
+    """
+    spark = frame.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
 def default_output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/requeue"
 
