@@ -39,10 +39,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", least_sites: int =
     # One sketch per task and line leaves before the shuffle, so a line in most documents weighs no more than others.
     sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     sites = keep(sites.where(F.col("sites") >= least_sites * (1 - NEAR)))
-    # In the same way, one row per task, line and site.
-    pairs = lines.distinct()
     sure = F.col("sites") > least_sites * (1 + NEAR)
-    exact = pairs.join(sites.where(~sure), "line").groupBy("line").agg(F.count("*").alias("sites"))
+    # Only lines near the threshold are counted exactly; in the same way, one row per task, line and site.
+    exact = lines.join(sites.where(~sure).select("line"), "line", "left_semi").distinct()
+    exact = exact.groupBy("line").agg(F.count("*").alias("sites"))
     return sites.where(sure).select("line").union(exact.where(F.col("sites") >= least_sites).select("line"))
 
 

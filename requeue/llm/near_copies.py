@@ -2,8 +2,9 @@
 
 Documents with the same set of word shingles are merged first.  A signature is drawn from
 every set.  Sets that agree on a whole band of the signature fall into one bucket, and sets
-connected through buckets form a candidate group.  Within a group, every pair is verified on
-the full sets, tile by tile; the links found are joined into components.
+connected through buckets form a candidate group.  A large group is cut into blocks.  Each block is
+verified on the full sets, together with the group's first text, so that its copies are joined
+at once.  After that only texts still apart from the first one are compared with other blocks.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from requeue.llm.graph import UnionFind, components
-from requeue.llm.tables import keep, table
-from requeue.llm.tiles import in_tiles
+from requeue.llm.tables import keep, table, with_memory_returned
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 7
@@ -116,7 +116,46 @@ def verified_links(texts: list[str], nodes: list[int], split: int | None, percen
     return groups
 
 
-def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+def _links_in_groups(members: DataFrame, percent: int, tile_characters: int) -> DataFrame:
+    """Links (a, b) that connect what is linked in each group of ``members`` (node, text, component).
+
+    A group is named after its first node.
+    """
+
+    def verify(part: pa.Table) -> pa.Table:
+        # Texts to compare with all others of a block come first.
+        rows = sorted(zip(part["later"].to_pylist(), part["node"].to_pylist(), part["text"].to_pylist(), strict=True), key=lambda r: r[0])
+        split = sum(not r[0] for r in rows) or None
+        stars = verified_links([r[2] for r in rows], [r[1] for r in rows], split, percent).stars()
+        return pa.table([pa.array([s[i] for s in stars], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    def in_blocks(rows: DataFrame, blocks: str, block: str) -> DataFrame:
+        """``rows`` with the number of blocks of their group, and their own by a hash of the node."""
+        count = F.greatest(F.ceil(F.sum(F.length("text")) / tile_characters), F.lit(1)).cast("int").alias(blocks)
+        return rows.join(rows.groupBy("component").agg(count), "component").withColumn(block, F.pmod(F.xxhash64("node"), blocks).cast("int"))
+
+    def compared(tiles: DataFrame, *tile: str) -> DataFrame:
+        return tiles.groupBy("component", *tile).applyInArrow(verify, "a long, b long")
+
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    placed = in_blocks(members, "blocks", "block").withColumn("later", F.lit(True))
+    first = placed.where("node = component")
+    elsewhere = first.withColumn("to", every("blocks")).where("to != block").withColumn("block", F.col("to")).drop("to")
+    near = keep(compared(placed.unionByName(elsewhere), "block"))
+    # In a group of one block all pairs are done.  In a larger one, a link still missing has an end apart from the first text.
+    joined = components(near).withColumnRenamed("component", "found")
+    apart = placed.where("blocks > 1").drop("later").join(joined, "node", "left")
+    apart = apart.where(F.coalesce("found", "node") != F.col("component")).select("component", "node", "text")
+    apart = in_blocks(apart, "parts", "part").withColumn("later", F.lit(False))
+    counts = placed.where("blocks > 1").select("component", "blocks").distinct()
+    parts = apart.select("component", "parts").distinct()
+    columns = ["component", "part", "block", "later", "node", "text"]
+    left = apart.join(counts, "component").withColumn("block", every("blocks")).select(*columns)
+    right = placed.join(parts, "component").withColumn("part", every("parts")).select(*columns)
+    return near.unionByName(compared(left.unionByName(right), "part", "block"))
+
+
+def near_copies(docs: DataFrame, percent: int = 85, tile_characters: int = TILE_CHARACTERS) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for each row of ``docs`` (doc_id, text).
 
     Two documents are linked if the intersection of their shingle sets is at least ``percent``
@@ -129,7 +168,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     @arrow_udf("struct<n:long,digest:binary,bands:array<long>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in with_memory_returned(batches):
             sizes, digests, keys = [], [], []
             for text in batch:
                 found = shingles(text.as_py())
@@ -154,16 +193,8 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
     groups = components(entries.join(buckets, "bucket").where("node != hub").select("node", "hub").distinct())
 
-    def verify(key: tuple, part: pa.Table) -> pa.Table:
-        low, high = key[1].as_py(), key[2].as_py()
-        rows = sorted(zip(part["block"].to_pylist(), part["node"].to_pylist(), part["text"].to_pylist(), strict=True), key=lambda r: r[0] != low)
-        split = None if low == high else sum(r[0] == low for r in rows)
-        stars = verified_links([r[2] for r in rows], [r[1] for r in rows], split, percent).stars()
-        return pa.table([pa.array([s[i] for s in stars], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
     members = docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node")
-    tiles = in_tiles(members, ["component"], "node", F.length("text"), TILE_CHARACTERS)
-    links = components(tiles.groupBy("component", "low", "high").applyInArrow(verify, "a long, b long"))
+    links = components(_links_in_groups(members, percent, tile_characters))
     known = sets.join(links, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     joined = drawn.join(known, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -179,6 +210,8 @@ def near_copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose document is the one to keep of its near-copies, with all columns.
 
+    The default is lower than that of ``near_copies``: training data should lose copies that were
+    edited more, while a report on copies names only close ones.
     Rows that share a doc_id are one document and stay or go together.
     """
     kept = near_copies(docs, percent).where("kept").select(F.col("doc_id").alias("id")).distinct()

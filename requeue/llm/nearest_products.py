@@ -1,16 +1,19 @@
 """Exact search for the vectors with the highest inner products, with a table of pivot distances.
 
-The distances of every row to a few fixed pivots bound its distance to a query from below
-(triangle inequality), and so its inner product from above.  A block's rows are evaluated
+The distances of every row to a few fixed pivots are stored with it.  They bound its distance to
+a query from below (triangle inequality), and so its inner product from above.  A block's rows are evaluated
 in the order of that bound; a query is done once no bound left reaches its k-th best score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from requeue.llm.tables import keep, table
 
@@ -28,16 +31,17 @@ def whole_steps(embedding: Column, per_unit: int = 64) -> Column:
 
 
 def best_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
+    far: tuple[np.ndarray, np.ndarray], k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, row ids and scores of each query's k best rows; equal scores go to smaller ids.
 
-    All inputs are whole numbers; a query never meets the row with its own id.
+    Vectors hold whole numbers; ``far`` holds the pivot distances of queries and rows.  A query
+    never meets the row with its own id.
     """
     largest = max(float(np.abs(x).max(initial=0)) for x in (queries, rows))
     exact = np.float64 if largest**2 * max(1, rows.shape[1]) < 2**53 else np.int64
-    rows, queries, pivots = rows.astype(exact), queries.astype(exact), pivots.astype(np.float64)
-    far = [np.linalg.norm(x[:, None, :] - pivots[None], axis=2) for x in (queries, rows)]
+    rows, queries = rows.astype(exact), queries.astype(exact)
     square = [np.einsum("ij,ij->i", x.astype(np.float64), x.astype(np.float64)) for x in (queries, rows)]
     table_, found = np.ascontiguousarray(far[1].T), []
     for q in range(len(queries)):
@@ -67,6 +71,24 @@ def best_in_block(
     return tuple(np.concatenate(x) if found else np.empty(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
 
 
+def pivot_distances(vector: Column, pivots: list[np.ndarray]) -> Column:
+    """Distances to each pivot; one of another length than the vector counts as 0 away from all, which excludes nothing."""
+
+    widths = {len(pivot): [i for i, other in enumerate(pivots) if len(other) == len(pivot)] for pivot in pivots}
+    stacked = {width: np.array([pivots[i] for i in places]) for width, places in widths.items()}
+
+    @arrow_udf("array<double>")
+    def distances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            far = np.zeros((len(batch), len(pivots)))
+            for i, row in enumerate(batch):
+                if (width := len(row)) in widths:
+                    far[i, widths[width]] = np.linalg.norm(stacked[width] - row.values.to_numpy(), axis=1)
+            yield pa.array(list(far), pa.list_(pa.float64()))
+
+    return distances(vector)
+
+
 def highest_products(
     queries: DataFrame, rows: DataFrame, k: int = 20, block_rows: int = BLOCK_ROWS, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
@@ -74,7 +96,7 @@ def highest_products(
 
     Both frames have vec_id and vector (array of whole numbers).  A row with the query's own
     vec_id is left out.  Null vectors and rows without vec_id take no part, and only vectors
-    of equal length are compared.  Queries and rows meet in blocks, so that neither side has to
+    of equal length are compared; two empty ones have the product 0.  Queries and rows meet in blocks, so that neither side has to
     fit into one task.
     """
     sides = [
@@ -85,21 +107,21 @@ def highest_products(
     blocks = [max(1, -(-n // most)) for n, most in zip(sizes, (block_queries, block_rows), strict=True)]
     chosen = sides[1].orderBy(F.xxhash64("vector"), "vec_id").limit(PIVOTS).collect()
     pivots = [np.array(row.vector, np.float64) for row in chosen]
+    sides = [keep(side.withColumn("far", pivot_distances(F.col("vector"), pivots))) for side in sides]
 
     def placed(side: int) -> DataFrame:
         own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[side])).cast("int")
         other = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - side] - 1)))
         names = ("own", "other") if side == 0 else ("other", "own")
         paired = sides[side].withColumns({"own": own, "other": other})
-        return paired.select("width", F.col(names[0]).alias("q"), F.col(names[1]).alias("r"), "vec_id", "vector")
+        return paired.select("width", F.col(names[0]).alias("q"), F.col(names[1]).alias("r"), "vec_id", "vector", "far")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64)] * 3
         if len(left) and len(right):
-            vectors = [x["vector"].combine_chunks().flatten().to_numpy().reshape(len(x), -1) for x in (left, right)]
-            width = vectors[0].shape[1]
-            near = np.array([p for p in pivots if len(p) == width]).reshape(-1, width)
-            found = best_in_block(vectors[0], left["vec_id"].to_numpy(), vectors[1], right["vec_id"].to_numpy(), near, k)
+            matrix = lambda x, name: x[name].combine_chunks().flatten().to_numpy().reshape(len(x), len(x[name][0]))
+            vectors, far = ([matrix(x, name) for x in (left, right)] for name in ("vector", "far"))
+            found = best_in_block(vectors[0], left["vec_id"].to_numpy(), vectors[1], right["vec_id"].to_numpy(), tuple(far), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 
     by = ("width", "q", "r")

@@ -2,8 +2,8 @@
 
 A document's tokens are cut into pieces whose lengths are powers of two: as many full
 sequences as fit, then the binary digits of the rest, longest first.  Every piece is a sequence
-of its own, so none crosses documents and none needs padding.  ``length`` is the bucket: a
-reader builds batches from sequences of equal length.
+of its own, so none crosses documents and none needs padding.  ``write_buckets`` stores
+sequences of equal length together, for readers that build batches from them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from requeue.llm.tables import table
+from requeue.llm.tables import table, with_memory_returned
 from requeue.llm.word_codes import default_vocabulary, send_vocabulary, task_encoder
 
 SEQUENCE_TOKENS = 4096
@@ -37,7 +37,7 @@ def pack(
 
     ``tokens`` holds the ids as little-endian 32-bit numbers; the document's last is
     ``end_token``, so that a null or empty text still gives one piece.  ``files`` names the
-    encoder's files (see ``send_lexicon``).  Rows that repeat a doc_id are packed each for
+    encoder's files (see ``send_vocabulary``).  Rows that repeat a doc_id are packed each for
     itself, and a null doc_id stays null.  Nothing is shuffled: a sequence number is the
     piece's place within its input partition, which a rerun of a task gives again.
     """
@@ -47,8 +47,7 @@ def pack(
     @arrow_udf("array<struct<start:long,length:long,tokens:binary,doc_tokens:long>>")
     def pieces(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(*files)
-        for batch in texts:
-            coded = pa.concat_arrays(encoder.encode(batch))
+        for coded in chain.from_iterable(map(encoder.encode, with_memory_returned(texts))):
             after = coded.offsets.to_numpy()[1:]
             # With the end tokens in place, the pieces follow each other in one buffer without a gap.
             tokens = np.insert(coded.values.to_numpy(), after, end_token).astype("<i4")
@@ -73,6 +72,11 @@ def pack(
     )
 
 
+def write_buckets(packed: DataFrame, path: str) -> None:
+    """Write sequences as Parquet with one folder for each length; nothing is shuffled."""
+    packed.write.partitionBy("length").parquet(path)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
     files = send_vocabulary(spark, default_vocabulary())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 import string
 from collections.abc import Callable, Iterator
 
@@ -20,6 +21,8 @@ from pyspark.sql.functions import arrow_udf
 
 from requeue.llm.tables import table
 
+# The session setting that holds the key, at most 64 bytes; the same key gives the same pseudonyms.
+KEY_SETTING = "spark.requeue.pseudonymKey"
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
@@ -31,7 +34,15 @@ IBAN = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)
 DATE = r"(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?:(?!\w)|(?=[Tt][0-9]{2}))"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])"
 CARD = r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)"
-PHONE = r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)|\+[0-9]{8,15}(?!\w)"
+# A phone number shows by its country code, its leading 0, or the grouping of North America.
+PHONE = (
+    r"(?<!\w)(?:(?:\+|\(?0)[0-9](?:[ .()/-]{0,2}[0-9]){6,16}|(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4})(?!\w)"
+)
+# Country codes of two digits; apart from 1 and 7, all others have three.
+COUNTRY_CODES = """
+20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66
+81 82 84 86 90 91 92 93 94 95 98
+""".split()
 
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
@@ -138,12 +149,21 @@ def _card(text: str, key: bytes) -> str | None:
 
 def _phone(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if not 8 <= len(digits) <= 15:
+    abroad = "+" if text[0] == "+" else "00" if digits.startswith("00") else None
+    if abroad:
+        digits = digits.removeprefix("00") if abroad == "00" else digits
+        code = next((c for c in (digits[:1], digits[:2]) if c in ("1", "7") or c in COUNTRY_CODES), digits[:3])
+        valid = len(digits) == 11 if code in ("1", "7") else 8 <= len(digits) <= 15 and code[0] != "0"
+        start = ("00" if abroad == "00" else "") + code
+    elif digits[0] == "0":
+        code, start, valid = "0", "0", 9 <= len(digits) <= 12 and not text.isdigit()
+    else:
+        code, start, valid = "1", "", True
+    if not valid:
         return None
-    country = re.match(r"\+(\d{1,3})[ .(-]", text)
-    code = country[1] if country else ""
-    rest = digits[len(code) :]
-    return _refill(text, code + f"{permuted(int(rest), 10 ** len(rest), key, 'phone' + code):0{len(rest)}d}")
+    # However a number is written, the digits after its country code decide about its pseudonym.
+    rest = re.sub(r"\D", "", text)[len(start) :]
+    return _refill(text, start + f"{permuted(int(rest), 10 ** len(rest), key, 'phone' + code):0{len(rest)}d}")
 
 
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
@@ -241,7 +261,13 @@ def pseudonyms(text: Column, key: bytes) -> Column:
     return replace(text)
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes = b"replace with a secret key") -> DataFrame:
+def session_key(spark: SparkSession) -> bytes:
+    """The key that the session names in ``KEY_SETTING``, or a new one that nobody keeps."""
+    return spark.conf.get(KEY_SETTING, "").encode() or secrets.token_bytes(32)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document's text with personal values replaced, and how many there were."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", pseudonyms(F.col("text"), key).alias("found"))
+    found = pseudonyms(F.col("text"), key or session_key(spark)).alias("found")
+    docs = table(spark, tables_dir, "documents").select("doc_id", found)
     return docs.select("doc_id", "found.text", F.size("found.kinds").alias("n_replaced"), "found.kinds")

@@ -7,7 +7,9 @@ that stays with few owners looks like a live credential.  All steps are DataFram
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requeue.llm.tables import keep, table
@@ -19,74 +21,84 @@ KNOWN_FORMS = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), (
 CANDIDATE = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}"
 # Owners from which on a value counts as a widely copied example.
 EXAMPLE_OWNERS = 5
-SPAN = "struct<kind:string,start:int,end:int,value:string>"
+FORMS = [*KNOWN_FORMS, ("candidate", CANDIDATE, 0, 24)]
+MASK = "[secret]"
+
 
+def _pieces(text: Column, pattern: str) -> Column:
+    """Each of the pattern's leftmost matches that don't overlap, with the number of characters since the last one."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.arrays_zip(hits.alias("hit"), F.split(text, pattern, -1).alias("gap"))
+    pieces = F.transform(pairs, lambda p: F.struct(F.length(p["gap"]).alias("gap"), p["hit"].alias("hit")))
+    # The stretch after the last match has none of its own.
+    return F.when(text.rlike(pattern), F.filter(pieces, lambda p: p["hit"].isNotNull()))
 
-def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Array of the pattern's leftmost matches that don't overlap, in code points; short values are dropped.
 
-    The stretches between matches give the positions, as the functions return no offsets.
+def _spans(found: DataFrame) -> DataFrame:
+    """One row per span: row, owner, repository, form, kind, start, end, value.
+
+    A match's place is the sum of the lengths before it, so time grows in proportion to the
+    matches, however many a text has.  Short values are dropped.
     """
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"), F.split(text, pattern, -1).alias("gap")
+    parts = []
+    for number, (kind, pattern, group, least) in enumerate(FORMS):
+        rows = found.select("row", "owner", "repository", F.posexplode(f"pieces_{kind}").alias("place", "piece"))
+        value = F.regexp_extract("piece.hit", pattern, group) if group else F.col("piece.hit")
+        parts.append(rows.select(
+            "row", "owner", "repository", F.lit(number).alias("form"), F.lit(kind).alias("kind"), "place", "piece",
+            value.alias("value"), (F.length(value) >= least).alias("long_enough"),
+        ))
+    in_order = Window.partitionBy("row", "form").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("piece.gap") + F.length("piece.hit")).over(in_order).cast("int")
+    spans = reduce(DataFrame.unionByName, parts).withColumn("end", end).where("long_enough")
+    return spans.select(
+        "row", "owner", "repository", "form", "kind", (F.col("end") - F.length("piece.hit")).alias("start"), "end", "value"
     )
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        value = pair["hit"] if group == 0 else F.regexp_extract(pair["hit"], pattern, group)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).cast(f"array<{SPAN}>").alias("found"))
 
-    none = F.expr(f"struct(0 as at, cast(array() as array<{SPAN}>) as found)")
-    matched = F.filter(F.aggregate(pairs, none, step)["found"], lambda x: F.length(x["value"]) >= least)
-    return F.when(text.rlike(pattern), matched).otherwise(none["found"])
+def _apart(spans: DataFrame) -> DataFrame:
+    """``spans`` without the candidates that overlap a known form."""
+    known = F.col("kind") != "candidate"
+    onward, backward = (
+        Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        for order in (F.asc("start"), F.desc("start"))
+    )
+    before = F.max(F.when(known, F.col("end"))).over(onward)
+    after = F.min(F.when(known, F.col("start"))).over(backward)
+    clear = (F.coalesce(before, F.lit(0)) <= F.col("start")) & F.coalesce(after >= F.col("end"), F.lit(True))
+    return spans.withColumn("clear", clear).where(known | F.col("clear")).drop("clear")
 
 
 def secret_spans(
     docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = EXAMPLE_OWNERS
 ) -> DataFrame:
-    """doc_id, text_key, known, spans for each row of ``docs``.
-
-    ``known`` holds the spans of the known forms.  ``spans`` holds them and the candidates that
-    look live, each with its value's number of repositories and owners and with ``live``: fewer
-    than ``example_owners`` owners have the value.  Both are in the order of start, then of
-    the forms as listed.  ``text_key`` is a hash of the text, by which decisions are joined back.
-    A null text is empty; a null owner or repository counts as one of its own.
+    """doc_id, text_key, spans for each row of ``docs``.
+
+    ``spans`` holds all known forms and the candidates that look live, each with its value's number
+    of repositories and owners and with ``live``: fewer than ``example_owners`` owners have the
+    value.  They are in the order of start, then of the forms as listed.  ``text_key`` is a
+    hash of the text, by which decisions are joined back.  A null text is empty; a null owner or
+    repository counts as one of its own.  Long texts are searched whole, and their spans sorted
+    by Spark, which spills what doesn't fit.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select(
-        "doc_id", F.xxhash64(text).alias("text_key"),
+    found = keep(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64(text).alias("text_key"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.concat(*(spans(text, *form) for form in KNOWN_FORMS)).alias("known"),
-        spans(text, "candidate", CANDIDATE, 0, 24).alias("candidates"),
-    )
-    found = keep(found)
-    apart = F.filter(
-        "candidates",
-        lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
-    )
-    each = found.withColumn("candidates", apart).select(
-        "doc_id", "text_key", "owner", "repository", F.explode(F.concat("known", "candidates")).alias("span")
-    )
-    each = each.withColumn("value_key", F.sha2(F.col("span.value").cast("binary"), 256))
+        *(_pieces(text, pattern).alias(f"pieces_{kind}") for kind, pattern, _, _ in FORMS),
+    ))
+    each = _apart(_spans(found)).withColumn("value_key", F.sha2(F.col("value").cast("binary"), 256))
     by_owner = each.groupBy("value_key", "owner").agg(F.count_distinct("repository").alias("repositories"))
     spread = by_owner.groupBy("value_key").agg(
         F.sum("repositories").alias("repositories"), F.count("*").alias("owners")
     )
     judged = each.join(spread, "value_key").withColumn("live", F.col("owners") < example_owners)
-    judged = judged.where("live or span.kind != 'candidate'")
-    order = F.create_map(*(F.lit(x) for i, form in enumerate([*KNOWN_FORMS, ("candidate",)]) for x in (form[0], i)))
-    one = F.struct(
-        F.col("span.start").alias("start"), order[F.col("span.kind")].alias("form"), "span.kind", "span.end",
-        "span.value", "repositories", "owners", "live",
-    )
-    judged = judged.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(one)).alias("spans"))
-    plain = found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "known")
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
-    return plain.join(judged, same, "left").select(
-        F.col("id").alias("doc_id"), F.col("key").alias("text_key"), "known", F.coalesce("spans", F.array()).alias("spans")
+    judged = judged.where("live or kind != 'candidate'")
+    one = F.struct("start", "form", "kind", "end", "value", "repositories", "owners", "live")
+    judged = judged.groupBy("row").agg(F.sort_array(F.collect_list(one)).alias("spans"))
+    return found.select("row", "doc_id", "text_key").join(judged, "row", "left").select(
+        "doc_id", "text_key", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
@@ -99,23 +111,35 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many secrets of each known form every document holds, and where all secrets lie."""
     found = secret_spans(table(spark, tables_dir, "documents"))
     known = F.filter("spans", lambda s: s["kind"] != "candidate")
-    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", *(count(form[0]).alias(f"n_{form[0]}") for form in KNOWN_FORMS),
         F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with ``MASK`` in place of each span's value, which ends the span; all else stays."""
+
+    def step(state: Column, span: Column) -> Column:
+        start = span["end"] - F.length(span["value"])
+        between = F.substring(text, state["at"] + 1, start - state["at"])
+        further = F.struct(span["end"].alias("at"), F.concat(state["text"], between, F.lit(MASK)).alias("text"))
+        # A value that begins in the one before it only makes that one longer.
+        longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["text"].alias("text"))
+        return F.when(start >= state["at"], further).otherwise(longer)
+
+    by_start = F.array_sort(spans, lambda a, b: (a["end"] - F.length(a["value"])) - (b["end"] - F.length(b["value"])))
+    done = F.aggregate(by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
+    return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+
+
 def without_live_secrets(docs: DataFrame) -> DataFrame:
     """The documents with each live-looking secret replaced by ``[secret]``; all columns and rows stay."""
-    found = secret_spans(docs)
-    live = F.array_distinct(F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"]))
-    # Longer values first, so that one within another doesn't break it.
-    longest = F.array_sort(live, lambda a, b: F.length(b) - F.length(a))
-    found = found.select(F.col("doc_id").alias("id"), "text_key", longest.alias("live")).where(F.size("live") > 0)
+    live = F.filter("spans", lambda s: s["live"])
+    found = secret_spans(docs).select(F.col("doc_id").alias("id"), "text_key", live.alias("live")).where(F.size("live") > 0)
     found = found.dropDuplicates(["id", "text_key"])
     rows = docs.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("text_key"))
-    text = F.aggregate("live", F.col("row.text"), lambda t, value: F.replace(t, value, F.lit("[secret]")))
-    clean = F.when(F.col("live").isNull(), F.col("row.text")).otherwise(text)
+    clean = F.when(F.col("live").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("live")))
     return rows.join(found, same, "left").select(F.col("row").withField("text", clean).alias("row")).select("row.*")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from requeue.session import checkpoint_root
@@ -18,3 +22,14 @@ def keep(frame: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return frame.checkpoint()
+
+
+Batch = TypeVar("Batch")
+
+
+def with_memory_returned(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same batches; what the work on each has freed goes back to the system, as workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from requeue.llm.tables import keep, table
+from requeue.llm.tables import keep, table, with_memory_returned
 
 # Common insults in English, German, French and Spanish.
 INSULTS = """
@@ -37,7 +37,6 @@ you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vo
 # Digits and signs that stand for letters in disguised words.
 DISGUISE = str.maketrans("01345789@$!|", "oieastbgasii")
 FIT_ROWS = 20_000
-LEARNED_WORDS = 200
 LEAST_TOXIC_TEXTS = 5
 # A learned word is at least so many times as frequent among toxic texts as among others.
 LEAST_RATIO = 20
@@ -99,7 +98,7 @@ def features(text: Column, lexicon: list[str]) -> Column:
     @arrow_udf("array<double>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = WordKinds(lexicon)
-        for batch in batches:
+        for batch in with_memory_returned(batches):
             yield pa.array([text_features(value.as_py(), kinds) for value in batch], pa.list_(pa.float64()))
 
     return array_to_vector(measured(text))
@@ -117,14 +116,14 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["word", "clean", "toxic"])
 
 
-def learned_words(labelled: DataFrame, most: int = LEARNED_WORDS) -> list[str]:
-    """Words typical of the toxic texts in ``labelled`` (text, toxic), at most ``most``."""
+def learned_words(labelled: DataFrame) -> list[str]:
+    """Words typical of the toxic texts in ``labelled`` (text, toxic)."""
     sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     counted = labelled.select("text", "toxic").mapInArrow(_distinct_words, "word string, clean long, toxic long")
     counted = counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = (F.col("toxic") / max(1, sizes.get(1, 0))) / ((F.col("clean") + 1) / max(1, sizes.get(0, 0)))
     typical = counted.where(F.col("toxic") >= LEAST_TOXIC_TEXTS).where(ratio >= LEAST_RATIO)
-    return [row.word for row in typical.orderBy(F.desc("toxic"), "word").limit(most).collect()]
+    return [row.word for row in typical.select("word").collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[list[str], PipelineModel | None, float]:

@@ -113,7 +113,9 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     longest = sorted(rules, key=lambda rule: -len(rule.text))
     fitting = F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.struct(F.lit(r.text).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in longest))
     rows = rows.withColumn("by_rule", fitting)
-    addresses = keep(rows.groupBy("address").agg(F.min("by_rule.verdict").alias("verdict")))
+    addresses = rows.groupBy("address").agg(F.min("by_rule.verdict").alias("verdict"))
+    # An address becomes as many rows as it has characters, so the small table is spread over all tasks first.
+    addresses = keep(addresses.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "address"))
     ratios = window_ratios(addresses)
     uses = addresses.select("address", "verdict", F.explode(_windows(F.col("address"))).alias("window"))
     uses = uses.groupBy("address", "verdict", "window").agg(F.count("*").alias("uses"))

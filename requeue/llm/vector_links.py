@@ -19,6 +19,8 @@ from requeue.llm.tables import keep, table
 from requeue.llm.tiles import in_tiles
 
 TILE_VECTORS = 2048
+# Up to so many products of two 8-bit codes add up to less than 2**24.
+EXACT_WIDTH = 2**24 // 127**2
 # Covers the rounding of single-precision products and of the bounds themselves.
 ROUNDING = 1e-5
 
@@ -30,14 +32,22 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, step, np.linalg.norm(unit - codes * step, axis=1)
 
 
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of 8-bit rows; each part's sum is a whole number that single precision holds exactly."""
+    total = np.zeros((len(a), len(b)), np.float64 if a.shape[1] > EXACT_WIDTH else np.float32)
+    for at in range(0, a.shape[1], EXACT_WIDTH):
+        part = slice(at, at + EXACT_WIDTH)
+        total += a[:, part].astype(np.float32) @ b[:, part].astype(np.float32).T
+    return total
+
+
 def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """Matrix of the rows of ``left`` and ``right`` (doubles, none zero) whose cosine reaches the threshold."""
     lengths = [np.linalg.norm(side, axis=1) for side in (left, right)]
     (a, a_step, a_off), (b, b_step, b_off) = (
         quantise(side / length[:, None]) for side, length in zip((left, right), lengths, strict=True)
     )
-    # Sums of 8-bit products are whole numbers that single precision holds exactly.
-    near = (a.astype(np.float32) @ b.astype(np.float32).T) * a_step.astype(np.float32) * b_step.astype(np.float32).T
+    near = whole_products(a, b) * a_step.astype(np.float32) * b_step.astype(np.float32).T
     bound = (a_off[:, None] + b_off + a_off[:, None] * b_off + ROUNDING).astype(np.float32)
     linked = near - bound >= threshold
     rows, columns = np.nonzero(~linked & (near + bound >= threshold))

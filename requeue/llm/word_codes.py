@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from requeue.llm.tables import keep, table
+from requeue.llm.tables import keep, table, with_memory_returned
 
 # White space as the tokenizer counts it: four separators that Python adds are ordinary characters.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
@@ -38,7 +38,7 @@ LEXICON_WORDS = 50_000
 # Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 100_000
 # Characters of text whose words are looked up together.
-LOOKUP_CHARACTERS = 6_000_000
+LOOKUP_CHARACTERS = 2_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -228,20 +228,10 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends[lists.offsets.to_numpy()].astype(np.int32)), pa.array(ids[places]))
 
 
-_FILES: dict[str, tuple[Vocabulary, np.ndarray]] = {}
-
-
 def task_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
-    """An encoder for two files that Spark has sent to every executor.
-
-    A worker keeps the files open for its next tasks, but not the words that a task has met.
-    """
-    if lexicon_file not in _FILES:
-        _FILES.clear()
-        lexicon = np.load(SparkFiles.get(lexicon_file), mmap_mode="r")
-        _FILES[lexicon_file] = Vocabulary(SparkFiles.get(vocabulary_file)), lexicon
-    _FILES[lexicon_file][0].merged.clear()
-    return Encoder(*_FILES[lexicon_file])
+    """An encoder for two files that Spark has sent to every executor; it ends with its task."""
+    lexicon = np.load(SparkFiles.get(lexicon_file), mmap_mode="r")
+    return Encoder(Vocabulary(SparkFiles.get(vocabulary_file)), lexicon)
 
 
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +279,7 @@ def encode(text: Column, files: tuple[str, str]) -> Column:
     @arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(*files)
-        for batch in texts:
+        for batch in with_memory_returned(texts):
             yield pa.concat_arrays(encoder.encode(batch))
 
     return ids(text)
@@ -321,7 +311,7 @@ def digests(text: Column, files: tuple[str, str]) -> Column:
         tokens = encoder.vocabulary.tokens
         numbers = [str(number) for number in range(len(tokens))]
         joined_hash = lambda names, ids: hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest()
-        for batch in batches:
+        for batch in with_memory_returned(batches):
             for coded in encoder.encode(batch):
                 ids, ends = coded.values.to_numpy(), coded.offsets.to_numpy().tolist()
                 rows = []

@@ -63,6 +63,15 @@ def test_packing_covers_every_token_once(spark, documents):
     assert packing.pack(docs.limit(0), files, 2).count() == 0
 
 
+def test_buckets_hold_sequences_of_one_length(spark, documents, tmp_path):
+    files = word_codes.send_vocabulary(spark, word_codes.default_vocabulary())
+    packed = packing.pack(documents(*((i, text, "s") for i, text in enumerate(ODD_TEXTS))), files, 2, longest=64)
+    packing.write_buckets(packed, f"{tmp_path}/packed")
+    for length in (1, 64):
+        rows = spark.read.parquet(f"{tmp_path}/packed/length={length}").collect()
+        assert rows and all(len(row.tokens) == 4 * length for row in rows)
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"made up for the test"
     # Made-up personal data in valid and invalid forms.
@@ -90,6 +99,10 @@ def test_pseudonyms_keep_format_and_links():
     ("BE68 5390 0754 7034 EUR", ["iban"], " EUR", "5390 0754 7034"),
     ("at 2024-01-15T10:30", ["date"], "T10:30", "2024-01-15"),
     ("2024-01-15Tee", [], "2024-01-15Tee", "none"),
+    ("population 12 345 678 in 1990 1991 1992", [], "population 12 345 678 in 1990 1991 1992", "none"),
+    ("on 31.02.2024", [], "on 31.02.2024", "none"),
+    ("555-255-4081", ["phone"], "-", "555-255-4081"),
+    ("+999 12", [], "+999 12", "none"),
     ("4111 1111 1111 1112 12/27", [], "4111 1111 1111 1112 12/27", "none"),
 ])
 def test_values_beside_other_digits_get_pseudonyms(text, kinds, stays, goes):
@@ -97,6 +110,13 @@ def test_values_beside_other_digits_get_pseudonyms(text, kinds, stays, goes):
     assert found == kinds and stays in fresh and goes not in fresh
 
 
+def test_a_phone_number_keeps_its_link_in_every_spelling():
+    # Made-up phone numbers.
+    for spellings in (["+49 30 12345678", "+493012345678", "0049 (30) 123-45678"], ["+1 (555) 555-4081", "(555) 555-4081", "+15555554081"]):
+        fresh = {re.sub(r"\D", "", pseudonyms.pseudonymised(text, b"made up for the test")[0])[-10:] for text in spellings}
+        assert len(fresh) == 1 and not fresh & {"3012345678", "5555554081"}
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permuted(i, size, b"k", "test") for i in range(size)) == list(range(size))
@@ -116,6 +136,32 @@ def test_secret_spans_and_spread(documents):
     assert live not in texts[1] and texts[2] is None and example in texts[10]
 
 
+def test_only_the_secret_itself_is_masked(documents):
+    # Made-up credentials; the second value is also an ordinary word, and a hex value lies within a token.
+    text = "🙂 token=abcdefgh secret=secret x abcdefgh\ntoken: " + "0f" * 14 + "zz secret"
+    (row,) = secret_spread.without_live_secrets(documents((1, text, "s1"))).collect()
+    assert row.text == "🙂 token=[secret] secret=[secret] x abcdefgh\ntoken: [secret] secret"
+
+
+def plain_spans(text):
+    """Known forms by Python's own search."""
+    found = []
+    for form, (kind, pattern, group, least) in enumerate(secret_spread.KNOWN_FORMS):
+        found += [(m.start(), form, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return [span for _, _, span in sorted(found)]
+
+
+def test_texts_with_many_secrets_match_a_plain_search(documents):
+    # Made-up credentials, thousands in one text.
+    forms = ["token={:08x}", "AKIA{:020d}", "{:030x}", "password: {:x}", "API_KEY = '{:07d}'", "x{:x}", "é{:024x}", "secret=AKIA{:020X}"]
+    texts = [" ".join(forms[i % k].format(i * 7919) for i in range(n)) for k, n in ((8, 9000), (5, 40), (3, 7))]
+    rows = secret_spread.secret_spans(documents(*((i, t, "s") for i, t in enumerate(texts)))).collect()
+    for row in rows:
+        known = [f"{s.kind}:{s.start}:{s.end}" for s in row.spans if s.kind != "candidate"]
+        assert known == plain_spans(texts[row.doc_id])
+    assert len(rows) == 3 and secret_spread.secret_spans(documents((1, "a", "s")).limit(0)).count() == 0
+
+
 def test_common_lines_go_and_copies_stay(documents):
     own = "a line of its own that is longer than the shared one, number "
     docs = documents(*((i, f"{own}{i}\n shared footer", f"s{i}") for i in range(9)), (20, "shared footer", "s1"), (21, None, "s2"), (22, "", None))
@@ -151,6 +197,16 @@ def test_near_copies_match_brute_force(documents):
     assert near_copies.one_of_each(docs).columns == docs.columns
 
 
+def test_large_groups_are_joined_across_blocks(documents):
+    # Two families that share a long passage, each much larger than a block, and one text between them.
+    words = [f"w{i}" for i in range(300)]
+    family = lambda own, i: " ".join([*words[:200], *(f"{own}{k}" for k in range(60)), f"n{i}"])
+    texts = [family("ab"[i % 2], i) for i in range(60)] + [" ".join(words[:200])]
+    docs = documents(*((i, text, "s") for i, text in enumerate(texts)))
+    rows = near_copies.near_copies(docs, tile_characters=6000).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {i: i % 2 for i in range(60)} | {60: 60}
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(400, dtype=np.uint64), np.arange(100, 500, dtype=np.uint64)
     same = np.mean(near_copies.signature(near_copies._mixed(a), 512) == near_copies.signature(near_copies._mixed(b), 512))

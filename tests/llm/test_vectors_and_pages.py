@@ -43,6 +43,19 @@ def test_products_match_brute_force_with_ties(spark):
         assert [got[q, rank] for rank in range(1, 6)] == [(i, -s) for s, i in order]
 
 
+def test_empty_vectors_meet_only_each_other(spark):
+    rows = spark.createDataFrame([(1, []), (2, []), (3, [1, 2]), (4, [3, 4])], "vec_id long, vector array<long>")
+    found = {(r.query_id, r.vec_id, r.score) for r in nearest_products.highest_products(rows, rows).collect()}
+    assert found == {(1, 2, 0), (2, 1, 0), (3, 4, 11), (4, 3, 11)}
+    assert nearest_products.highest_products(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_products_of_wide_codes_are_exact():
+    codes = np.full((2, 5000), 127, np.int8)
+    codes[1, ::2] -= 1
+    assert (vector_links.whole_products(codes, codes) == codes.astype(int) @ codes.astype(int).T).all()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = graph.components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
