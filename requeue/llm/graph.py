@@ -8,11 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requeue.llm.tables import keep
-
-
-# Nodes with more than one part in so many of all links are treated apart; there are at most twice as many.
-BUSY_SHARE = 1000
+from requeue.llm.tables import joined_evenly, keep
 
 
 class UnionFind:
@@ -51,18 +47,6 @@ def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _pointed(links: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
-    """``links`` with the ``low`` of their node a.
-
-    Nodes with more than a thousandth of all links are few and go to every task, so that
-    their links stay spread; the other links meet their nodes by hash.
-    """
-    busy = F.col("degree") * BUSY_SHARE > total
-    few = F.broadcast(lowest.where(busy).drop("degree"))
-    rest = links.join(few, "a", "left_anti").join(lowest.where(~busy).drop("degree"), "a")
-    return links.join(few, "a").unionByName(rest)
-
-
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
@@ -84,8 +68,8 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("degree"))
-        larger = _pointed(both.where("b > a"), lowest, state[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = joined_evenly(both.where("b > a"), lowest, "a", state[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = larger.distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("degree"))
-        smaller = _pointed(larger, lowest, state[0]).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        smaller = joined_evenly(larger, lowest, "a", state[0]).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = keep(smaller.where("a != b").distinct())

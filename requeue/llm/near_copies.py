@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from requeue.llm.graph import UnionFind, components
-from requeue.llm.tables import keep, table, with_memory_returned
+from requeue.llm.tables import joined_evenly, keep, table, with_memory_returned
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 7
@@ -116,10 +116,10 @@ def verified_links(texts: list[str], nodes: list[int], split: int | None, percen
     return groups
 
 
-def _links_in_groups(members: DataFrame, percent: int, tile_characters: int) -> DataFrame:
-    """Links (a, b) that connect what is linked in each group of ``members`` (node, text, component).
+def _links_in_groups(texts: DataFrame, groups: DataFrame, percent: int, tile_characters: int) -> DataFrame:
+    """Links (a, b) that connect what is linked in each of ``groups`` (node, component), by ``texts`` (node, text).
 
-    A group is named after its first node.
+    A group is named after its first node.  Blocks are planned on lengths alone, and texts join last.
     """
 
     def verify(part: pa.Table) -> pa.Table:
@@ -129,30 +129,33 @@ def _links_in_groups(members: DataFrame, percent: int, tile_characters: int) ->
         stars = verified_links([r[2] for r in rows], [r[1] for r in rows], split, percent).stars()
         return pa.table([pa.array([s[i] for s in stars], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
+    def compared(tiles: DataFrame, *tile: str) -> DataFrame:
+        return texts.join(tiles, "node").groupBy("component", *tile).applyInArrow(verify, "a long, b long")
+
     def in_blocks(rows: DataFrame, blocks: str, block: str) -> DataFrame:
         """``rows`` with the number of blocks of their group, and their own by a hash of the node."""
-        count = F.greatest(F.ceil(F.sum(F.length("text")) / tile_characters), F.lit(1)).cast("int").alias(blocks)
-        return rows.join(rows.groupBy("component").agg(count), "component").withColumn(block, F.pmod(F.xxhash64("node"), blocks).cast("int"))
-
-    def compared(tiles: DataFrame, *tile: str) -> DataFrame:
-        return tiles.groupBy("component", *tile).applyInArrow(verify, "a long, b long")
+        rows = keep(rows)
+        count = F.greatest(F.ceil(F.sum("size") / tile_characters), F.lit(1)).cast("int").alias(blocks)
+        sizes = rows.groupBy("component").agg(count, F.count("*").alias("degree"))
+        placed = joined_evenly(rows, sizes, "component", rows.count())
+        return keep(placed.withColumn(block, F.pmod(F.xxhash64("node"), blocks).cast("int")))
 
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    placed = in_blocks(members, "blocks", "block").withColumn("later", F.lit(True))
-    first = placed.where("node = component")
-    elsewhere = first.withColumn("to", every("blocks")).where("to != block").withColumn("block", F.col("to")).drop("to")
-    near = keep(compared(placed.unionByName(elsewhere), "block"))
+    members = texts.groupBy("node").agg(F.sum(F.length("text")).alias("size")).join(groups, "node")
+    placed = in_blocks(members, "blocks", "block")
+    tiles = placed.select("component", "block", "node", F.lit(True).alias("later"))
+    first = placed.where("node = component and blocks > 1").withColumn("to", every("blocks")).where("to != block")
+    near = keep(compared(tiles.unionByName(first.select("component", F.col("to").alias("block"), "node", F.lit(True).alias("later"))), "block"))
     # In a group of one block all pairs are done.  In a larger one, a link still missing has an end apart from the first text.
-    joined = components(near).withColumnRenamed("component", "found")
-    apart = placed.where("blocks > 1").drop("later").join(joined, "node", "left")
-    apart = apart.where(F.coalesce("found", "node") != F.col("component")).select("component", "node", "text")
-    apart = in_blocks(apart, "parts", "part").withColumn("later", F.lit(False))
-    counts = placed.where("blocks > 1").select("component", "blocks").distinct()
-    parts = apart.select("component", "parts").distinct()
-    columns = ["component", "part", "block", "later", "node", "text"]
-    left = apart.join(counts, "component").withColumn("block", every("blocks")).select(*columns)
-    right = placed.join(parts, "component").withColumn("part", every("parts")).select(*columns)
-    return near.unionByName(compared(left.unionByName(right), "part", "block"))
+    large = placed.where("blocks > 1")
+    apart = large.join(components(near).withColumnRenamed("component", "found"), "node", "left")
+    apart = in_blocks(apart.where(F.coalesce("found", "node") != F.col("component")).select(*large.columns).drop("block"), "parts", "part")
+    parts = apart.groupBy("component").agg(F.max("parts").alias("parts"))
+    parts = parts.join(large.groupBy("component").agg(F.count("*").alias("degree")), "component")
+    columns = ["component", "part", "block", "node"]
+    left = apart.withColumn("block", every("blocks")).select(*columns, F.lit(False).alias("later"))
+    right = joined_evenly(large, parts, "component", placed.count()).withColumn("part", every("parts"))
+    return near.unionByName(compared(left.unionByName(right.select(*columns, F.lit(True).alias("later"))), "part", "block"))
 
 
 def near_copies(docs: DataFrame, percent: int = 85, tile_characters: int = TILE_CHARACTERS) -> DataFrame:
@@ -193,8 +196,8 @@ def near_copies(docs: DataFrame, percent: int = 85, tile_characters: int = TILE_
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
     groups = components(entries.join(buckets, "bucket").where("node != hub").select("node", "hub").distinct())
 
-    members = docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node")
-    links = components(_links_in_groups(members, percent, tile_characters))
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    links = components(_links_in_groups(texts, groups, percent, tile_characters))
     known = sets.join(links, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     joined = drawn.join(known, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")

@@ -7,9 +7,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requeue.session import checkpoint_root
 
+BUSY_SHARE = 1000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -24,6 +27,18 @@ def keep(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def joined_evenly(rows: DataFrame, keyed: DataFrame, key: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row per key and the key's number of rows as ``degree``.
+
+    A key with more than one in ``BUSY_SHARE`` of the ``total`` rows is one of a few.  Those are sent to
+    every task, so that their rows stay where they are; all other rows meet their key by hash.
+    """
+    busy = F.col("degree") * BUSY_SHARE > total
+    few = F.broadcast(keyed.where(busy).drop("degree"))
+    rest = rows.join(few, key, "left_anti").join(keyed.where(~busy).drop("degree"), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 Batch = TypeVar("Batch")
 
 
