@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requeue import schemas
+from requeue.functions.clock import ts_lit
 from requeue.operators import history as H
 from requeue.operators import latest as L
 from requeue.operators import predicates as P
@@ -36,6 +37,7 @@ from requeue.settings import COMPANY_KIND, COMPANY_TAX_TYPE, DEFAULT_SETTINGS, S
 from requeue.sources import outbox as O
 from requeue.sources import tables as T
 from requeue.streaming import commands as SC
+from requeue.streaming import delivery as SD
 from requeue.streaming import latest as SL
 
 
@@ -591,3 +593,18 @@ def latest_requests_stream(spark: SparkSession, tables_dir: str, output_root: st
     stream = SL.request_stream(spark, f"{tables_dir}/{{{schemas.TABLE_FILES['request_log']}}}.parquet")
     SL.start_latest_requests_stream(stream, paths).awaitTermination()
     return SL.read_latest(spark, paths)
+
+
+def deliver_outbox(spark: SparkSession, tables_dir: str, before: str = "2025-06-01 00:00:00",
+                   output_root: str | None = None) -> DataFrame:
+    """Deliver the outboxes of a command run, run it again over all commands, and deliver what is new.
+
+    The first run handles only the commands issued ``before`` that time.
+    """
+    t, paths = _tables(spark, tables_dir), _stream_paths(spark, output_root, "deliver")
+    store = O.RunStore(paths.sink("outbox"))
+    early = t.replace(commands=t.commands.filter(F.col("issued_ts") < ts_lit(before)))
+    for delivery, tables in enumerate((early, t), 1):
+        C.execute_commands(tables, store, "commands")
+        SD.start_delivery(spark, store, paths, delivery).awaitTermination()
+    return SD.read_delivered(spark, paths)

@@ -1,24 +1,13 @@
 """Newest request time per tax number, kept current as the history streams in.
 
-Both stateful steps are Spark's own, run in the JVM and kept in the
-checkpointed state store:
-
-1. copies are dropped (``dropDuplicates`` on tax number, time and request
-   id); that state is keyed by the request, so it spreads over the cluster by
-   hash and no hot tax number gathers its ids in one place;
-2. the distinct requests are counted per tax number and request time, a
-   streaming aggregation in update mode, partially aggregated before its
-   shuffle.
-
-Each micro-batch's changed counts go to a changelog folder named by the
-batch id; a batch replayed after a failure overwrites its own folder, so a
-restart adds nothing twice.  The current table takes, per tax number, the
-newest time and the count of the latest batch at that time: a late row
-older than the newest only changes a count nobody reads.
-
-A per-key Python state function would keep less state (one row per tax
-number) but pays a fixed cost per key and batch that measured several times
-the whole JVM pipeline, so it is not used.
+The only state is a table: for each tax number, the ids of the requests that share its newest
+time.  Each micro-batch is cut down to its own newest requests, merged with the last version of
+the table and written as the next one.  So the state grows with the parties, not with the
+history, and a late row older than the newest never enters it.
+
+Versions are numbered by the batch id.  A batch that is run again after a failure starts from the
+version before it and replaces its own, so a restart counts nothing twice.  Older versions are
+left to the retention rules of the folder.
 """
 
 from __future__ import annotations
@@ -28,10 +17,11 @@ from pyspark.sql import functions as F
 
 from requeue import schemas
 from requeue.functions.text import empty_to_null
+from requeue.operators.latest import latest_requests
+from requeue.sources.outbox import read_table, write_table
 from requeue.streaming.commands import StreamPaths
 
-CHANGES = schemas.columns("tax_number STRING, request_ts TIMESTAMP_NTZ, requests BIGINT, version BIGINT")
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+NEWEST = schemas.columns("tax_number STRING, request_ts TIMESTAMP_NTZ, request_id BIGINT")
 
 
 def request_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -43,47 +33,30 @@ def request_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parq
     return empty_to_null(reader.parquet(folder))
 
 
-def request_counts(requests: DataFrame) -> DataFrame:
-    """Distinct requests per tax number and time; rows with NULL tax number or time are ignored."""
-    return (
-        requests.filter(F.col("tax_number").isNotNull() & F.col("request_ts").isNotNull())
-        .select("tax_number", "request_ts", "request_id")
-        .dropDuplicates(["tax_number", "request_ts", "request_id"])
-        .groupBy("tax_number", "request_ts")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+def _version(paths: StreamPaths, number: int) -> str:
+    return f"{paths.sink('newest_requests')}/version={number:012d}"
 
 
 def start_latest_requests_stream(requests: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Start the tracker over a request stream; its changes go to the changelog folder."""
+    """Start the tracker over a request stream; each batch writes the next version of its table."""
     spark = requests.sparkSession
-    sink = paths.sink("latest_changes")
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("tax_number", "request_ts", "requests", F.lit(batch_id).cast("bigint").alias("version"))
-        changes.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
-
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
-    try:
-        writer = (
-            request_counts(requests).writeStream.outputMode("update").foreachBatch(write_changes)
-            .option("checkpointLocation", paths.checkpoint("latest"))
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-    finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
-        else:
-            spark.conf.unset(key)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        newest = latest_requests(batch.select(*NEWEST.fieldNames()))
+        if number:
+            newest = latest_requests(newest.unionByName(read_table(spark, _version(paths, number - 1), NEWEST)))
+        write_table(newest.distinct(), _version(paths, number), NEWEST)
+
+    writer = requests.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint("latest"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_latest(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current newest time and request count of every tax number."""
-    changes = spark.read.schema(CHANGES).parquet(f"{paths.sink('latest_changes')}/batch=*")
-    last = changes.groupBy("tax_number").agg(
-        F.max_by(F.struct("request_ts", "requests"), F.struct("request_ts", "version")).alias("s")
-    )
-    return last.select("tax_number", F.col("s.request_ts").alias("request_ts"), F.col("s.requests").alias("requests"))
+    versions = spark.read.parquet(paths.sink("newest_requests")).select("version")
+    last = versions.agg(F.max("version").alias("last")).first()["last"]
+    if last is None:
+        return spark.createDataFrame([], schemas.columns("tax_number STRING, request_ts TIMESTAMP_NTZ, requests BIGINT"))
+    newest = read_table(spark, _version(paths, int(last)), NEWEST)
+    return newest.groupBy("tax_number").agg(F.max("request_ts").alias("request_ts"), F.count(F.lit(1)).alias("requests"))

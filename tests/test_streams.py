@@ -11,14 +11,18 @@ from __future__ import annotations
 import glob
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from requeue import jobs, schemas
 from requeue.operators import latest as L
 from requeue.plans import commands as C
+from requeue.sources import outbox as O
 from requeue.sources import tables as T
 from requeue.streaming import commands as SC
+from requeue.streaming import delivery as SD
 from requeue.streaming import latest as SL
 
 
@@ -112,3 +116,35 @@ def test_command_dispatch_stream_survives_restarts(spark, small_tables, tmp_path
     run()
     run()
     assert _rows(SC.read_stream_actions(spark, paths)) == _rows(C.run_commands(small_tables))
+
+
+def test_outbox_rows_are_delivered_once_across_reruns(spark, smallest, tmp_path):
+    rows = jobs.deliver_outbox(spark, smallest, output_root=str(tmp_path)).collect()
+    early = {r.command_id for r in jobs.load_commands(spark, smallest).filter("issued_ts < timestamp_ntz'2025-06-01'").collect()}
+    wanted = Counter((*r, 1 if r.command_id in early else 2) for r in jobs.run_commands(spark, smallest).collect())
+    assert Counter(map(tuple, rows)) == wanted and {r.delivery for r in rows} == {1, 2}
+    # Another rerun over the same commands brings new files, but nothing to deliver.
+    (root,) = (tmp_path / "streams").iterdir()
+    paths = SC.StreamPaths(str(root))
+    store = O.RunStore(paths.sink("outbox"))
+    C.execute_commands(T.Tables.read(spark, smallest), store, "commands")
+    SD.start_delivery(spark, store, paths, 3).awaitTermination()
+    assert SD.read_delivered(spark, paths).count() == len(rows)
+
+
+def test_newest_requests_keep_one_party_row_set_and_ignore_late_rows(spark, tmp_path):
+    at = lambda day: datetime(2025, 6, day)
+    batches = [
+        [(1, "A", at(1)), (2, "A", at(2)), (2, "A", at(2)), (3, "B", at(5)), (4, None, at(9)), (5, "C", None)],
+        [(6, "A", at(2)), (2, "A", at(2)), (7, "B", at(4))],
+        [(8, "A", at(3))],
+    ]
+    folder, paths = tmp_path / "history", SC.StreamPaths(str(tmp_path / "stream"))
+    wanted = [{("A", at(2), 1), ("B", at(5), 1)}, {("A", at(2), 2), ("B", at(5), 1)}, {("A", at(3), 1), ("B", at(5), 1)}]
+    for rows, newest in zip(batches, wanted):
+        full = [(i, tax, "CPF", None, ts, None, None) for i, tax, ts in rows]
+        spark.createDataFrame(full, schemas.REQUEST_LOG).coalesce(1).write.mode("append").parquet(str(folder))
+        SL.start_latest_requests_stream(SL.request_stream(spark, str(folder)), paths).awaitTermination()
+        assert {tuple(r) for r in SL.read_latest(spark, paths).collect()} == newest
+    last = spark.read.parquet(paths.sink("newest_requests")).where("version = 2")
+    assert last.count() == 2
