@@ -44,6 +44,14 @@ def window_start(as_of: str | datetime, days: int) -> datetime:
     return midnight(run_day(as_of) - timedelta(days=days))
 
 
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from one zone-free timestamp to another; no session time zone is involved."""
+    span = F.col(end) - F.col(start)
+    part = lambda unit: F.extract(F.lit(unit), span)
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
 def day_range(column: str, day: date) -> Column:
     """True when the timestamp falls on ``day``, at any time of that day."""
     c = F.col(column)

@@ -1,4 +1,4 @@
-"""Runnable jobs: each reads the five tables from a folder and runs one step.
+"""Runnable jobs: each reads its tables from a folder and runs one step.
 
 Every function takes ``(spark, tables_dir)``; the folder holds one
 ``<table>.parquet`` per input table.  Parameters a job needs beyond that (run
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from requeue import schemas
 from requeue.functions.clock import ts_lit
+from requeue.operators import answers as A
+from requeue.operators import groups as G
 from requeue.operators import history as H
 from requeue.operators import latest as L
 from requeue.operators import predicates as P
@@ -36,6 +38,7 @@ from requeue.session import default_output_root, new_run_id
 from requeue.settings import COMPANY_KIND, COMPANY_TAX_TYPE, DEFAULT_SETTINGS, Settings
 from requeue.sources import outbox as O
 from requeue.sources import tables as T
+from requeue.streaming import answers as SA
 from requeue.streaming import commands as SC
 from requeue.streaming import delivery as SD
 from requeue.streaming import latest as SL
@@ -106,11 +109,12 @@ def input_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- filters
 
 def for_ticket(spark: SparkSession, tables_dir: str, ticket: str = STANDARD_RUN.ticket) -> DataFrame:
-    return P.for_ticket(_tables(spark, tables_dir).worklist, ticket)
+    t = _tables(spark, tables_dir)
+    return P.for_ticket(t.with_text("worklist", "ticket", ticket) if ticket else t.worklist, ticket)
 
 
 def pending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.pending(_tables(spark, tables_dir).customers)
+    return _tables(spark, tables_dir).with_text("customers", "status", DEFAULT_SETTINGS.pending_status)
 
 
 def of_tax_kind(spark: SparkSession, tables_dir: str, kind: int = STANDARD_RUN.tax_kind) -> DataFrame:
@@ -546,6 +550,29 @@ def attempts_to_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.attempts_to_answer(_tables(spark, tables_dir).request_log)
 
 
+def answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long answers take per tax type and request day, and how many come too late or never."""
+    t = _tables(spark, tables_dir)
+    return A.answer_times(t.request_log, t.answers)
+
+
+def resend_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a resend was needless because the earlier request's answer was still to come, by days waited."""
+    t = _tables(spark, tables_dir)
+    return H.resend_timing(t.request_log, t.answers)
+
+
+def ticket_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the records of each support ticket have come."""
+    return RR.ticket_progress(_tables(spark, tables_dir))
+
+
+def record_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged records grouped by shared tax numbers, so that double registrations are cleaned up together."""
+    t = _tables(spark, tables_dir)
+    return G.record_groups(t.customers, t.establishments)
+
+
 def command_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every support command does: rows per outbox, rejects, and listed ids that nobody has staged."""
     return RR.command_report(_tables(spark, tables_dir))
@@ -595,6 +622,15 @@ def latest_requests_stream(spark: SparkSession, tables_dir: str, output_root: st
     return SL.read_latest(spark, paths)
 
 
+def apply_answers(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """The request history with the answers that the answer table, read as a stream, brings."""
+    paths = _stream_paths(spark, output_root, "answers")
+    stream = SA.answer_stream(spark, f"{tables_dir}/{{{schemas.TABLE_FILES['answers']}}}.parquet")
+    SA.start_answer_stream(stream, paths).awaitTermination()
+    SA.write_answered_history(_tables(spark, tables_dir).request_log, paths, "drained")
+    return SA.read_answered_history(spark, paths, "drained")
+
+
 def deliver_outbox(spark: SparkSession, tables_dir: str, before: str = "2025-06-01 00:00:00",
                    output_root: str | None = None) -> DataFrame:
     """Deliver the outboxes of a command run, run it again over all commands, and deliver what is new.

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requeue.functions.text import present
+from requeue.operators.answers import first_answers
 from requeue.operators.predicates import is_unanswered
-from requeue.session import stored
+from requeue.operators.spread import in_ranges
 
 
 def request_series(log: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def request_series(log: DataFrame) -> DataFrame:
     requests = log.filter(present("tax_number") & F.col("request_ts").isNotNull()).select(
         "tax_number", "request_ts", "request_id", "tax_type", (~is_unanswered()).alias("answered")
     )
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = requests.repartitionByRange(parts, "tax_number", "request_ts", "request_id")
-    return stored(ranges.withColumn("part", F.spark_partition_id()))
+    return in_ranges(requests, "tax_number", "request_ts", "request_id")
 
 
 def split_parties(series: DataFrame) -> DataFrame:
@@ -74,3 +73,33 @@ def attempts_to_answer(log: DataFrame) -> DataFrame:
     return by_party.groupBy("tax_type", "attempt").agg(
         F.sum("requests").alias("requests"), F.sum("answered").alias("answered"), F.count(F.lit(1)).alias("parties")
     )
+
+
+def resend_timing(log: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per request type and days waited: resends, and what became of them.
+
+    A resend follows a request of its party that had no answer by then.  It was needless if that answer still
+    came, helped if only the resend was answered, and was futile if neither was.
+    """
+    requests = log.filter(present("tax_number") & F.col("request_ts").isNotNull()).select(
+        "tax_number", "request_ts", "request_id", "tax_type"
+    )
+    # Copies go after the join, which has already brought them together.
+    timed = requests.join(first_answers(answers), "request_id", "left").distinct()
+    series = in_ranges(timed, "tax_number", "request_ts", "request_id")
+    request = F.struct("request_ts", "request_id", "answered_ts")
+    # The first request in a part follows the party's last one in the part before.
+    split = series.join(F.broadcast(split_parties(series)), "tax_number", "left_semi")
+    last = split.groupBy("tax_number", "part").agg(F.max(request).alias("last"))
+    carried = last.select("tax_number", "part", F.lag("last").over(Window.partitionBy("tax_number").orderBy("part")).alias("carried"))
+    in_order = Window.partitionBy("tax_number", "part").orderBy("request_ts", "request_id")
+    followed = series.join(F.broadcast(carried), ["tax_number", "part"], "left").select(
+        "tax_type", "request_ts", "answered_ts", F.coalesce(F.lag(request).over(in_order), "carried").alias("earlier")
+    )
+    came = F.col("earlier.answered_ts")
+    resent = followed.filter(F.col("earlier").isNotNull() & (came.isNull() | (came > F.col("request_ts"))))
+    helped = F.col("answered_ts").isNotNull()
+    return resent.groupBy("tax_type", F.datediff("request_ts", "earlier.request_ts").alias("days_waited")).agg(
+        F.count(F.lit(1)).alias("resends"), F.count_if(came.isNotNull()).alias("needless"),
+        F.count_if(came.isNull() & helped).alias("helped"), F.count_if(came.isNull() & ~helped).alias("futile"),
+    )

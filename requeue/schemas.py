@@ -34,6 +34,10 @@ REQUEST_LOG = columns(
     "request_ts TIMESTAMP_NTZ, screening_status STRING, registry_status STRING"
 )
 
+ANSWERS = columns(
+    "answer_id BIGINT, request_id BIGINT, answered_ts TIMESTAMP_NTZ, screening_status STRING, registry_status STRING"
+)
+
 STAGE = columns(
     "entity_id BIGINT, tax_number STRING, tax_kind INT, org_id BIGINT, request_id BIGINT, "
     "status STRING, origin STRING, last_update_ts TIMESTAMP_NTZ, retry_ts TIMESTAMP_NTZ"
@@ -49,6 +53,7 @@ COMMANDS = columns(
 # File name (without extension) of each input table inside a tables folder.
 TABLE_FILES = {
     "request_log": "screening_requests",
+    "answers": "screening_answers",
     "customers": "customer_staging",
     "establishments": "establishment_staging",
     "worklist": "ticket_worklist",

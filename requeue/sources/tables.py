@@ -1,4 +1,4 @@
-"""Readers of the five input tables.
+"""Readers of the input tables.
 
 Each reader checks the file's column names and types against the declared
 schema before reading (no inference, no silent casts), then turns empty text
@@ -42,6 +42,10 @@ def load_request_log(spark: SparkSession, path: str) -> DataFrame:
     return empty_to_null(read_checked(spark, path, schemas.REQUEST_LOG))
 
 
+def load_answers(spark: SparkSession, path: str) -> DataFrame:
+    return empty_to_null(read_checked(spark, path, schemas.ANSWERS))
+
+
 def load_customer_stage(spark: SparkSession, path: str) -> DataFrame:
     return empty_to_null(read_checked(spark, path, schemas.STAGE))
 
@@ -69,6 +73,7 @@ def table_path(folder: str, table: str) -> str:
 
 _LOADERS = {
     "request_log": load_request_log,
+    "answers": load_answers,
     "customers": load_customer_stage,
     "establishments": load_establishment_stage,
     "worklist": load_worklist,
@@ -77,7 +82,7 @@ _LOADERS = {
 
 
 class Tables:
-    """The five normalised inputs of one run, each read on first use.
+    """The normalised inputs of one run, each read on first use.
 
     A job that needs two tables lists and checks only those two.  Frames
     given to the constructor (or to ``replace``) are used as they are.
@@ -108,10 +113,26 @@ class Tables:
             self._frames[name] = _LOADERS[name](self._spark, path)
         return self._frames[name]
 
+    def with_text(self, name: str, column: str, text: str) -> DataFrame:
+        """The rows of a table whose text column equals ``text``, which isn't empty.
+
+        The stored column is compared before empty text becomes NULL, so the filter reaches the Parquet scan.
+        """
+        equal = F.col(column) == F.lit(text)
+        if name in self._frames or self._folder is None:
+            return self._get(name).filter(equal)
+        file = schemas.TABLE_FILES[name]
+        stored = read_checked(self._spark, table_path(self._folder, file), schemas.TABLE_SCHEMAS[file])
+        return empty_to_null(stored.filter(equal))
+
     @property
     def request_log(self) -> DataFrame:
         return self._get("request_log")
 
+    @property
+    def answers(self) -> DataFrame:
+        return self._get("answers")
+
     @property
     def customers(self) -> DataFrame:
         return self._get("customers")

@@ -7,7 +7,9 @@ import math
 
 import duckdb
 
-TABLES = ("screening_requests", "customer_staging", "establishment_staging", "ticket_worklist", "support_commands")
+TABLES = (
+    "screening_requests", "screening_answers", "customer_staging", "establishment_staging", "ticket_worklist", "support_commands",
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
