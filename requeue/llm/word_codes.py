@@ -35,7 +35,7 @@ from requeue.llm.tables import keep, table, with_memory_returned
 # White space as the tokenizer counts it: four separators that Python adds are ordinary characters.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 LEXICON_WORDS = 50_000
-# Words whose ids a task remembers before it starts anew.
+# Words whose ids a task remembers before it forgets the rare ones.
 REMEMBERED_WORDS = 100_000
 # Characters of text whose words are looked up together.
 LOOKUP_CHARACTERS = 6_000_000
@@ -66,14 +66,18 @@ class Vocabulary:
         for token, number in names.items():
             self.tokens[number] = token
 
-    def merge(self, token: str) -> list[int]:
+    def merge(self, token: str) -> array:
         """Ids of one pre-token, its bytes merged pair by pair in the order of the vocabulary."""
-        shown = token if token.isascii() and token.isprintable() else "".join(self.symbols[b] for b in token.encode())
-        return [part.id for part in self.model.tokenize(shown)]
+        if (merged := self.merged.get(token)) is None:
+            shown = token if token.isascii() and token.isprintable() else "".join([self.symbols[b] for b in token.encode()])
+            merged = self.merged[token] = array("i", [part.id for part in self.model.tokenize(shown)])
+        return merged
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> array:
         """Ids of a stretch without white space; special tokens are found in it as written."""
-        ids: list[int] = []
+        if word.isascii() and word.isalpha():  # letters alone are never split
+            return self.merge(word.lower())
+        ids = array("i")
         for part in self.special_split.split(word) if "<" in word else [word]:
             if part in self.special:
                 ids.append(self.special[part])
@@ -84,11 +88,8 @@ class Vocabulary:
                 # Lower case letter by letter: a capital sigma has one lower form wherever it stands.
                 plain = unicodedata.normalize("NFC", part)
                 plain = plain.lower() if "Σ" not in plain else "".join(map(str.lower, plain))
-            # Letters alone are never split.
-            for token in [plain] if plain.isascii() and plain.isalpha() else self.split.findall(plain):
-                if (merged := self.merged.get(token)) is None:
-                    merged = self.merged[token] = array("i", self.merge(token))
-                ids += merged
+            for token in self.split.findall(plain):
+                ids += self.merge(token)
         return ids
 
 
@@ -196,14 +197,20 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.vocabulary.merged.clear()
         new = [word for word in words if word not in self.known]
-        codes = self.lexicon.codes(self.lexicon.find([word.encode() for word in new]))
+        if self.lexicon.words:
+            codes = self.lexicon.codes(self.lexicon.find([word.encode() for word in new]))
+        else:
+            codes = [b""] * len(new)
         encode_word = self.vocabulary.encode_word
         for word, ids in zip(new, codes, strict=True):
-            self.known[word] = ids or array("i", encode_word(word)).tobytes()
+            self.known[word] = ids or encode_word(word).tobytes()
+
+    def _forget(self, words: list[str], counts: np.ndarray) -> None:
+        """Once too many words are known, keep only those that came more than once in the last texts."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {words[i]: self.known[words[i]] for i in np.flatnonzero(counts > 1).tolist()}
+            self.vocabulary.merged.clear()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of all texts in turn, some thousand texts at a time; none for a null or empty one."""
@@ -221,6 +228,7 @@ class Encoder:
         rows = list(map(self.known.__getitem__, words))
         ids, length = np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4
         used = coded.indices.to_numpy()
+        self._forget(words, np.bincount(used, minlength=len(words)))
         # Each word in the texts takes its stretch of ids: its start, less the ids before it, plus the place.
         counts = length[used]
         ends = np.concatenate([[0], np.cumsum(counts)])

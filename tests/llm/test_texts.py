@@ -35,6 +35,18 @@ def test_ids_match_the_tokenizer_library(spark, documents):
         assert row[1:] == (len(ids), hashed(" ".join(map(str, ids))), hashed(decoded))
 
 
+def test_forgotten_words_get_the_same_ids_again(monkeypatch):
+    monkeypatch.setattr(word_codes, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(word_codes, "LOOKUP_CHARACTERS", 60)
+    path = word_codes.default_vocabulary()
+    encoder = word_codes.Encoder(word_codes.Vocabulary(path), word_codes.Transducer.compile({}))
+    texts = [f"Often often word{i % 7} own{i}, Mixed{chr(97 + i % 5)}&&" for i in range(60)]
+    found = [row for coded in encoder.encode(pa.array(texts)) for row in coded.to_pylist()]
+    library = Tokenizer.from_file(path)
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(encoder.known) < 20
+
+
 def test_frequent_words_do_not_depend_on_the_split(documents):
     texts = documents(*((i, f"often own{i}" + " twice" * (i < 2), "s") for i in range(8))).select("text")
     for parts in (1, 8):
