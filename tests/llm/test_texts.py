@@ -69,9 +69,15 @@ def test_packing_covers_every_token_once(spark, documents):
     rows = packing.pack(docs, files, 2, longest=64).collect()
     assert len({row.sequence_id for row in rows}) == len(rows)
     assert all(row.length & (row.length - 1) == 0 and len(row.tokens) == 4 * row.length <= 256 for row in rows)
-    own = sorted((row for row in rows if row.doc_id == 10), key=lambda row: row.start)
-    ids = np.frombuffer(b"".join(row.tokens for row in own), "<u4").tolist()
-    assert ids == Tokenizer.from_file(word_codes.default_vocabulary()).encode(ODD_TEXTS[10], add_special_tokens=False).ids + [2]
+    library = Tokenizer.from_file(word_codes.default_vocabulary())
+    for doc_id, text in enumerate(ODD_TEXTS):
+        if doc_id == 3:  # stands twice
+            continue
+        own = sorted((row for row in rows if row.doc_id == doc_id), key=lambda row: row.start)
+        ids = np.frombuffer(b"".join(row.tokens for row in own), "<u4").tolist()
+        assert ids == library.encode(text or "", add_special_tokens=False).ids + [2]
+        assert [row.start for row in own] == [sum(row.length for row in own[:i]) for i in range(len(own))]
+        assert all(row.doc_tokens == len(ids) for row in own)
     assert packing.pack(docs.limit(0), files, 2).count() == 0
 
 
@@ -192,6 +198,21 @@ def test_short_texts_lose_long_common_lines(documents):
     assert (rows[20].text, rows[20].removed) == (f" \n{licence}\n", 0)
 
 
+def test_common_lines_match_exact_counts(documents):
+    random = np.random.default_rng(5)
+    pool = [f"shared line {i}" for i in range(40)]
+    picked = lambda: [pool[i] for i in np.minimum(random.geometric(0.08, 5) - 1, 39)]
+    texts = [(i, "\n".join([f"own {i}", *picked(), "", *([" own too "] * (i % 2))]), f"s{random.integers(25)}") for i in range(150)]
+    sites: dict[str, set] = {}
+    for _, text, site in texts:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    common = {line for line, found in sites.items() if line and len(found) >= common_lines.LEAST_SITES}
+    assert 5 < len(common) < 40
+    found = {row.doc_id: row.text for row in common_lines.without_common_lines(documents(*texts)).collect()}
+    assert found == {i: "\n".join(x for x in text.split("\n") if x.strip() not in common) for i, text, _ in texts}
+
+
 def test_near_copies_match_brute_force(documents):
     words = [f"w{i}" for i in range(60)]
     edited = [" ".join(words[:i] + ["new"] + words[i + 1 :]) for i in (0, 59, 30)]

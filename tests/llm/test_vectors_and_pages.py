@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from functools import cache
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from requeue.llm import graph, nearest_products, url_models, vector_links
@@ -91,3 +96,29 @@ def test_models_tell_queries_and_fragments_apart(spark):
     urls += ["http://a7.org/en/?story=5", "http://a7.org/en/#casino5"]
     rows = url_models.judge(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule is null").collect()
     assert {row.row.url: (row.path, row.verdict) for row in rows} == {urls[-2]: ("/en/", "allow"), urls[-1]: ("/en/", "block")}
+
+
+def test_ratios_match_a_plain_model(spark):
+    # The last address teaches nothing, and the first one stands twice.
+    taught = {f"a{i}.example.net/en/{i * i}": "allow" for i in range(9)} | {f"b{i}.net/?x={i}": "block" for i in range(7)}
+    urls = [f"http://{address}" for address in (*taught, "c.org/en/9?x", next(iter(taught)))]
+    order, seen = url_models.ORDER, {"allow": Counter(), "block": Counter()}
+    windows = lambda address: [(url_models.START * order + address)[i : i + order + 1] for i in range(len(address))]
+    for address, verdict in taught.items():
+        for window in windows(address):
+            # Every ending of the window, and the same without its last character.
+            seen[verdict].update((window[i:], True) for i in range(order + 1))
+            seen[verdict].update((window[i:-1], False) for i in range(order + 1))
+
+    @cache
+    def chance(verdict: str, stretch: str) -> float:
+        if not stretch:
+            return 1 / url_models.CHARACTERS
+        count, total = seen[verdict][stretch, True], seen[verdict][stretch[:-1], False]
+        return (count + url_models.PRIOR * chance(verdict, stretch[1:])) / (total + url_models.PRIOR)
+
+    rows = url_models.judge(spark.createDataFrame([(u,) for u in urls], "url string")).select("row.url", "ratio").collect()
+    assert len(rows) == len(urls)
+    for row in rows:
+        ratios = [math.log(chance("allow", w) / chance("block", w)) for w in windows(row.url.removeprefix("http://"))]
+        assert row.ratio == pytest.approx(sum(ratios) / len(ratios))
