@@ -7,37 +7,42 @@ from pyspark.sql import functions as F
 
 from requeue.functions.clock import micros_between
 from requeue.functions.text import present
-from requeue.operators.spread import running_totals
+from requeue.operators.spread import running_totals, tasks_for
 from requeue.settings import DEFAULT_SETTINGS, Settings
 
 ANSWER_COLUMNS = ("screening_status", "registry_status")
 MICROS_PER_HOUR = 3_600_000_000
+# Tasks that count the requests of one day with the same wait.
+SHARES = 16
 
 
-def first_answers(answers: DataFrame) -> DataFrame:
-    """(request_id, answered_ts): when each request first got a status of either kind."""
+def with_first_answer(requests: DataFrame, answers: DataFrame, tasks: int) -> DataFrame:
+    """``requests``, each once, with ``answered_ts``: when it first got a status of either kind."""
     given = answers.filter(present("screening_status") | present("registry_status"))
-    timed = given.filter(F.col("request_id").isNotNull() & F.col("answered_ts").isNotNull())
-    return timed.groupBy("request_id").agg(F.min("answered_ts").alias("answered_ts"))
+    timed = given.filter(F.col("request_id").isNotNull() & F.col("answered_ts").isNotNull()).select("request_id", "answered_ts")
+    first = timed.repartition(tasks, "request_id").groupBy("request_id").agg(F.min("answered_ts").alias("answered_ts"))
+    # Copies go after the join, which has already brought them together.
+    return requests.repartition(tasks, "request_id").join(first, "request_id", "left").distinct()
 
 
 def answer_times(log: DataFrame, answers: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per tax type and request day: requests, answered and late ones, and the median and 90 % wait in hours.
 
     An answer is late if it comes on a day when no sweep looks back to the request any more.  Equal
-    waits are counted first, and their ranks are worked out in ranges, so the waits of
+    waits are counted first, in shares, and their ranks are worked out in ranges, so the waits of
     a busy day never meet in one task.
     """
+    tasks = tasks_for(log, answers)
     requests = log.filter(F.col("request_ts").isNotNull()).select("request_id", "tax_type", "request_ts")
-    # Copies go after the join, which has already brought them together.
-    timed = requests.join(first_answers(answers), "request_id", "left").distinct()
     day = F.to_date("request_ts")
-    counted = timed.groupBy(
+    waits = with_first_answer(requests, answers, tasks).select(
         F.struct("tax_type", day.alias("request_day")).alias("kind"), micros_between("request_ts", "answered_ts").alias("wait"),
         (F.to_date("answered_ts") > F.date_add(day, settings.look_back_days)).alias("late"),
-    ).agg(F.count(F.lit(1)).alias("requests"))
+        F.pmod(F.xxhash64("request_id"), F.lit(SHARES)).alias("share"),
+    )
+    counted = waits.repartition(tasks, "kind", "wait", "share").groupBy("kind", "wait", "share", "late").agg(F.count(F.lit(1)).alias("requests"))
     counted = counted.withColumn("answered", F.when(F.col("wait").isNotNull(), F.col("requests")).otherwise(0))
-    ranked = running_totals(counted, "kind", "wait", "answered")
+    ranked = running_totals(counted, "kind", "wait", "answered", tasks)
 
     def hours(percent: int):
         """The smallest wait that this share of the answered requests don't exceed."""

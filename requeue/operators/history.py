@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requeue.functions.text import present
-from requeue.operators.answers import first_answers
+from requeue.operators.answers import with_first_answer
 from requeue.operators.predicates import is_unanswered
-from requeue.operators.spread import in_ranges
+from requeue.operators.spread import in_ranges, tasks_for
 
 
 def request_series(log: DataFrame) -> DataFrame:
@@ -84,16 +84,16 @@ def resend_timing(log: DataFrame, answers: DataFrame) -> DataFrame:
     requests = log.filter(present("tax_number") & F.col("request_ts").isNotNull()).select(
         "tax_number", "request_ts", "request_id", "tax_type"
     )
-    # Copies go after the join, which has already brought them together.
-    timed = requests.join(first_answers(answers), "request_id", "left").distinct()
-    series = in_ranges(timed, "tax_number", "request_ts", "request_id")
+    tasks = tasks_for(log, answers)
+    series = in_ranges(with_first_answer(requests, answers, tasks), "tax_number", "request_ts", "request_id", parts=tasks)
     request = F.struct("request_ts", "request_id", "answered_ts")
     # The first request in a part follows the party's last one in the part before.
     split = series.join(F.broadcast(split_parties(series)), "tax_number", "left_semi")
     last = split.groupBy("tax_number", "part").agg(F.max(request).alias("last"))
     carried = last.select("tax_number", "part", F.lag("last").over(Window.partitionBy("tax_number").orderBy("part")).alias("carried"))
     in_order = Window.partitionBy("tax_number", "part").orderBy("request_ts", "request_id")
-    followed = series.join(F.broadcast(carried), ["tax_number", "part"], "left").select(
+    dealt = series.repartition(tasks, "tax_number", "part")
+    followed = dealt.join(F.broadcast(carried), ["tax_number", "part"], "left").select(
         "tax_type", "request_ts", "answered_ts", F.coalesce(F.lag(request).over(in_order), "carried").alias("earlier")
     )
     came = F.col("earlier.answered_ts")

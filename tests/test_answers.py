@@ -15,6 +15,7 @@ from requeue.equivalent_sql import EQUIVALENT_SQL
 from requeue.operators import answers as A
 from requeue.operators import groups as G
 from requeue.operators import history as H
+from requeue.operators import spread
 from requeue.sources import tables as T
 from requeue.streaming import answers as SA
 from requeue.streaming.commands import StreamPaths
@@ -59,6 +60,16 @@ def test_waits_of_one_busy_day_are_ranked_over_many_tasks(spark):
     assert tuple(rows[None])[2:] == (1, 0, 0, None, None)
 
 
+def test_longer_tables_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    log, given = tables_of(spark, [request(i, "A", 1) for i in range(3000)], [answer(i, i, 1 + i % 100) for i in range(2000)])
+    tasks = spread.tasks_for(log, given)
+    timed = A.with_first_answer(log.select("request_id", "request_ts"), given, tasks)
+    sizes = [r["count"] for r in timed.groupBy(F.spark_partition_id()).count().collect()]
+    assert tasks == 30 and sum(sizes) == 3000 and max(sizes) < 200
+    assert [tuple(r)[2:] for r in A.answer_times(log, given).collect()] == [(3000, 2000, 0, 49, 89)]
+
+
 def test_resends_of_a_party_spread_over_many_tasks(spark):
     rng = random.Random(6)
     requests = [request(i, "hot" if i % 10 else f"{i % 70}", i // 2) for i in range(3000)]
