@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from requeue.llm.graph import UnionFind, components
-from requeue.llm.tables import joined_evenly, keep, table, with_memory_returned
+from requeue.llm.tables import joined_evenly, joined_with_few, keep, table, with_memory_returned, without_few
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 7
@@ -130,7 +130,7 @@ def _links_in_groups(texts: DataFrame, groups: DataFrame, percent: int, tile_cha
         return pa.table([pa.array([s[i] for s in stars], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     def compared(tiles: DataFrame, *tile: str) -> DataFrame:
-        return texts.join(tiles, "node").groupBy("component", *tile).applyInArrow(verify, "a long, b long")
+        return joined_with_few(texts, tiles, "node").groupBy("component", *tile).applyInArrow(verify, "a long, b long")
 
     def in_blocks(rows: DataFrame, blocks: str, block: str) -> DataFrame:
         """``rows`` with the number of blocks of their group, and their own by a hash of the node."""
@@ -217,6 +217,6 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     edited more, while a report on copies names only close ones.
     Rows that share a doc_id are one document and stay or go together.
     """
-    kept = near_copies(docs, percent).where("kept").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi").select("row.*")
+    found = near_copies(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    copies = keep(found.where("not kept").select(F.col("doc_id").alias("id")))
+    return without_few(docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")), copies, "id").select("row.*")

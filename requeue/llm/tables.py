@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from requeue.session import checkpoint_root
 
 BUSY_SHARE = 1000
+# Bits that tell which keys may be in a set; with as many words of 64 bits as this allows, they take about 10 MB.
+KEY_BITS = 1 << 24
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,6 +41,31 @@ def joined_evenly(rows: DataFrame, keyed: DataFrame, key: str, total: int) -> Da
     return rows.join(few, key).unionByName(rest)
 
 
+def _with_guess(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``likely``, which is true for every row whose ``key`` is in ``keys``, and for few others.
+
+    Each key sets one of ``KEY_BITS`` bits.  Only these are sent to every task, so that no row has to move.
+    """
+    bit = lambda of: F.pmod(F.xxhash64(of), F.lit(KEY_BITS))
+    words = keys.select(bit(key).alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
+    guessed = rows.withColumn("word", F.shiftright(bit(key), 6)).join(F.broadcast(words), "word", "left")
+    likely = F.coalesce(F.getbit("bits", (bit(key) % 64).cast("int")) == 1, F.lit(False))
+    return guessed.select(*rows.columns, likely.alias("likely"))
+
+
+def joined_with_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join of large ``rows`` with ``few``, which names few of their keys; most other rows stay where they are."""
+    return _with_guess(rows, key, few).where("likely").drop("likely").join(few, key)
+
+
+def without_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``few``, or is null; most of them stay where they are."""
+    guessed = _with_guess(rows, key, few)
+    checked = guessed.where("likely").join(few, key, "left_anti").select(*rows.columns)
+    return guessed.where("not likely").select(*rows.columns).unionByName(checked)
+
+
 Batch = TypeVar("Batch")
 
 

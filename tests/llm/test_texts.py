@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from requeue.llm import common_lines, near_copies, packing, pseudonyms, secret_spread, toxicity, word_codes
+from requeue.llm import common_lines, near_copies, packing, pseudonyms, secret_spread, tables, toxicity, word_codes
 
 ODD_TEXTS = [
     None, "", " \n ", "Don't stop, we'RE here!", "a<|endoftext|>b", "ΑΣ ΟΔΟΣ", "é Å", "x\x1cy z\x85w",
@@ -230,6 +231,28 @@ def test_near_copies_match_brute_force(documents):
     assert near_copies.one_of_each(docs).columns == docs.columns
 
 
+def test_texts_without_copies_stay_where_they_are(spark):
+    words = [" ".join(f"w{i * 50 + k}" for k in range(40)) for i in range(300)]
+    rows = [(i, words[i % 270]) for i in range(300)] + [(None, words[0]), (None, None), (5, words[3])]
+    docs = tables.keep(spark.createDataFrame(rows, "doc_id long, text string").repartition(5).withColumn("place", F.spark_partition_id()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = near_copies.one_of_each(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert Counter((r.doc_id, r.text) for r in left) == Counter(r for r in rows if r[0] is None or r[0] < 270)
+    assert sum(r.place == r.now for r in left) >= 270
+
+
+def test_joins_with_few_keys_are_exact_when_every_bit_is_set(spark, monkeypatch):
+    monkeypatch.setattr(tables, "KEY_BITS", 64)
+    rows = spark.createDataFrame([(i % 500 or None, i) for i in range(1000)], "id long, n long")
+    few = spark.range(100, 400)
+    for found, how in ((tables.joined_with_few(rows, few, "id"), "inner"), (tables.without_few(rows, few, "id"), "left_anti")):
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, rows.join(few, "id", how).collect()))
+
+
 def test_large_groups_are_joined_across_blocks(documents):
     # Two families that share a long passage, each much larger than a block, and one text between them.
     words = [f"w{i}" for i in range(300)]
