@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
@@ -69,9 +70,16 @@ def without_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
 Batch = TypeVar("Batch")
 
 
+def _return_memory() -> None:
+    """Hand what Arrow and the C library (if it is glibc) keep of freed memory back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def with_memory_returned(batches: Iterable[Batch]) -> Iterator[Batch]:
     """The same batches; what the work on each has freed goes back to the system, as workers outlive their tasks."""
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
+        _return_memory()

@@ -36,9 +36,11 @@ from requeue.llm.tables import keep, table, with_memory_returned
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 LEXICON_WORDS = 50_000
 # Words whose ids a task remembers before it forgets the rare ones.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 150_000
 # Characters of text whose words are looked up together.
-LOOKUP_CHARACTERS = 6_000_000
+LOOKUP_CHARACTERS = 3_000_000
+# Words whose ids are laid out together, after their lookup; this bounds what a task holds and hands over at once.
+LAYOUT_WORDS = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -60,27 +62,27 @@ class Vocabulary:
         split = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
         self.split = regex.compile(split["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.merged: dict[str, array] = {}
+        self.merged: dict[str, bytes] = {}
         names = spec["model"]["vocab"] | self.special
         self.tokens = [""] * (max(names.values()) + 1)
         for token, number in names.items():
             self.tokens[number] = token
 
-    def merge(self, token: str) -> array:
-        """Ids of one pre-token, its bytes merged pair by pair in the order of the vocabulary."""
+    def merge(self, token: str) -> bytes:
+        """Ids of one pre-token as 32-bit numbers, its bytes merged pair by pair in the order of the vocabulary."""
         if (merged := self.merged.get(token)) is None:
             shown = token if token.isascii() and token.isprintable() else "".join([self.symbols[b] for b in token.encode()])
-            merged = self.merged[token] = array("i", [part.id for part in self.model.tokenize(shown)])
+            merged = self.merged[token] = array("i", [part.id for part in self.model.tokenize(shown)]).tobytes()
         return merged
 
-    def encode_word(self, word: str) -> array:
-        """Ids of a stretch without white space; special tokens are found in it as written."""
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a stretch without white space as 32-bit numbers; special tokens are found in it as written."""
         if word.isascii() and word.isalpha():  # letters alone are never split
-            return self.merge(word.lower())
-        ids = array("i")
+            return self.merge(word if word.islower() else word.lower())
+        ids = []
         for part in self.special_split.split(word) if "<" in word else [word]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
                 continue
             if part.isascii():
                 plain = part.lower()
@@ -88,9 +90,8 @@ class Vocabulary:
                 # Lower case letter by letter: a capital sigma has one lower form wherever it stands.
                 plain = unicodedata.normalize("NFC", part)
                 plain = plain.lower() if "Σ" not in plain else "".join(map(str.lower, plain))
-            for token in self.split.findall(plain):
-                ids += self.merge(token)
-        return ids
+            ids += map(self.merge, self.split.findall(plain))
+        return b"".join(ids)
 
 
 class Transducer:
@@ -196,44 +197,55 @@ class Encoder:
         self.vocabulary, self.lexicon = vocabulary, Transducer(lexicon)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        new = [word for word in words if word not in self.known]
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Find the ids of new words; return which of all were known."""
+        met = np.fromiter(map(self.known.__contains__, words), bool, len(words))
+        new = [words[i] for i in np.flatnonzero(~met).tolist()]
         if self.lexicon.words:
             codes = self.lexicon.codes(self.lexicon.find([word.encode() for word in new]))
         else:
             codes = [b""] * len(new)
         encode_word = self.vocabulary.encode_word
         for word, ids in zip(new, codes, strict=True):
-            self.known[word] = ids or encode_word(word).tobytes()
+            self.known[word] = ids or encode_word(word)
+        return met
 
-    def _forget(self, words: list[str], counts: np.ndarray) -> None:
-        """Once too many words are known, keep only those that came more than once in the last texts."""
+    def _forget(self, words: list[str], again: np.ndarray) -> None:
+        """Once too many words are known, keep only those of the last texts that had come before or came ``again`` in them."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {words[i]: self.known[words[i]] for i in np.flatnonzero(counts > 1).tolist()}
+            self.known = {words[i]: self.known[words[i]] for i in np.flatnonzero(again).tolist()}
             self.vocabulary.merged.clear()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of all texts in turn, some thousand texts at a time; none for a null or empty one."""
+        """The ids of all texts in turn, some hundred texts at a time; none for a null or empty one."""
         texts = pc.fill_null(texts, "")
         share = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)) // LOOKUP_CHARACTERS
         cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:], strict=False):
-            yield self._encode(texts.slice(start, end - start))
+            yield from self._encode(texts.slice(start, end - start))
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    def _encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         lists = word_lists(texts)
-        coded = lists.values.dictionary_encode()
+        offsets, coded = lists.offsets.to_numpy(), lists.values.dictionary_encode()
+        del lists
         words = coded.dictionary.to_pylist()
-        self._learn(words)
+        met = self._learn(words)
         rows = list(map(self.known.__getitem__, words))
         ids, length = np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)) // 4
         used = coded.indices.to_numpy()
-        self._forget(words, np.bincount(used, minlength=len(words)))
-        # Each word in the texts takes its stretch of ids: its start, less the ids before it, plus the place.
-        counts = length[used]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat((np.cumsum(length) - length)[used] - ends[:-1], counts) + np.arange(ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends[lists.offsets.to_numpy()].astype(np.int32)), pa.array(ids[places]))
+        self._forget(words, met | (np.bincount(used, minlength=len(words)) > 1))
+        del words, rows
+        firsts = np.cumsum(length) - length
+        share = offsets[1:] // LAYOUT_WORDS
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(offsets) - 1]
+        for start, end in pairwise(cuts):
+            # Each word in the texts takes its stretch of ids: its start, less the ids before it, plus the place.
+            own = used[offsets[start] : offsets[end]]
+            counts = length[own]
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            places = np.repeat(firsts[own] - ends[:-1], counts) + np.arange(ends[-1])
+            rows_end = ends[offsets[start : end + 1] - offsets[start]].astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(rows_end), pa.array(ids[places]))
 
 
 def task_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
@@ -263,7 +275,7 @@ def send_vocabulary(
     joins later.
     """
     vocabulary = Vocabulary(vocabulary_path)
-    entries = {word.encode(): ids for word in frequent if (ids := vocabulary.encode_word(word))}
+    entries = {word.encode(): np.frombuffer(ids, np.int32) for word in frequent if (ids := vocabulary.encode_word(word))}
     file = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"{os.urandom(8).hex()}.npy")
     np.save(file, Transducer.compile(entries))
     spark.sparkContext.addFile(file)

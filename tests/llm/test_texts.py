@@ -48,6 +48,19 @@ def test_forgotten_words_get_the_same_ids_again(monkeypatch):
     assert len(encoder.known) < 20
 
 
+def test_ids_of_many_texts_are_handed_over_in_small_parts():
+    path = word_codes.default_vocabulary()
+    encoder = word_codes.Encoder(word_codes.Vocabulary(path), word_codes.Transducer.compile({}))
+    text, long = "the end of a line " * 100, "the end " * 150_000
+    texts = [*[text, None] * 1_000, long, "", text]
+    parts = list(encoder.encode(pa.array(texts)))
+    one, longest = ([*encoder.encode(pa.array([t]))][0].to_pylist()[0] for t in (text, long))
+    assert [row for part in parts for row in part.to_pylist()] == [*[one, []] * 1_000, longest, [], one]
+    # Only a text that is longer by itself makes a larger part.
+    sizes = sorted(len(part.values) for part in parts)
+    assert len(sizes) > 2 and sizes[-2] <= 150_000
+
+
 def test_frequent_words_do_not_depend_on_the_split(documents):
     texts = documents(*((i, f"often own{i}" + " twice" * (i < 2), "s") for i in range(8))).select("text")
     for parts in (1, 8):
